@@ -10,9 +10,15 @@ the returned frame (such as the watermark bound) are pushed into each range's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _named(schema: T.StructType):
+    # Databases may report names in another letter case; keep the declared ones.
+    return [F.col(n).alias(n) for n in schema.fieldNames()]
+
+
 def _custom_schema(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -33,7 +39,7 @@ def read_jdbc_table(
         .option("customSchema", _custom_schema(schema))
         .option("preferTimestampNTZ", "true")
         .load()
-        .select(*schema.fieldNames())
+        .select(*_named(schema))
     )
 
 
@@ -81,4 +87,4 @@ def read_jdbc_ranges(
             .option("upperBound", str(int(hi) + 1))
             .option("numPartitions", str(num_partitions))
         )
-    return reader.load().select(*schema.fieldNames())
+    return reader.load().select(*_named(schema))
