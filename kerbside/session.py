@@ -17,6 +17,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles still fan out to several tasks: a write of many hour
+    # partitions holding few rows is bound by files opened, not bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -27,16 +30,21 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "kerbside",
     extra: dict[str, str] | None = None,
+    listing_parallelism: int = 32,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    On a cluster, pass the cluster's master and a shuffle partition count sized
-    so a partition holds roughly 128 to 256 MB of shuffled data.
+    On a cluster, pass the cluster's master, a shuffle partition count sized so
+    a partition holds roughly 128 to 256 MB of shuffled data, and a
+    ``listing_parallelism`` near the executor core count: the lake has one
+    folder per hour, and Spark lists large folder sets with a job of up to that
+    many tasks (its default of 10,000 tasks swamps a small cluster).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing_parallelism))
         .config("spark.ui.enabled", "false")
     )
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
