@@ -18,7 +18,7 @@ from kerbside.functions.parsing import (
     parse_integer,
     parse_timestamp,
 )
-from kerbside.schema import AMOUNT, LAKE_COLUMNS, PARTS
+from kerbside.schema import AMOUNT, CLEANED, LAKE_COLUMNS, PARTS
 
 #: Dimension tables with at most this many rows are broadcast to the join.
 DIMENSION_BROADCAST_MAX_ROWS = 200_000
@@ -99,8 +99,19 @@ def clean_transactions(df: DataFrame) -> DataFrame:
 
 
 def to_lake_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned sales in the lake's column order with their partition columns."""
-    return with_partition_columns(cleaned.select(*LAKE_COLUMNS), "at").select(*LAKE_COLUMNS, *PARTS)
+    """Cleaned sales in the lake's column order with their partition columns.
+
+    Lake columns the frame lacks (such as an optional description) are stored
+    as nulls of their declared type; columns the lake does not hold are left out.
+    """
+    columns = [
+        F.col(f.name).cast(f.dataType).alias(f.name) if f.name in cleaned.columns
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in CLEANED.fields
+        if f.name in LAKE_COLUMNS
+    ]
+    lake = cleaned.select(*columns).select(*LAKE_COLUMNS)
+    return with_partition_columns(lake, "at").select(*LAKE_COLUMNS, *PARTS)
 
 
 def rows_after_watermark(sales: DataFrame, watermark: dt.datetime | None) -> DataFrame:
