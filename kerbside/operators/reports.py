@@ -433,3 +433,26 @@ def approx_distinct_transactions_by_day(sales: DataFrame, relative_error: float
 def partition_row_counts(sales: DataFrame) -> DataFrame:
     """Rows per stored partition (year, month, day, hour)."""
     return sales.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- added views
+
+
+def revenue_by_weekday_hour(sales: DataFrame) -> DataFrame:
+    """Revenue and row count per weekday (1 = Monday to 7 = Sunday) and hour of
+    day: the peak-hours grid behind staffing and opening-time decisions."""
+    weekday = ((F.dayofweek("at") + 5) % 7 + 1).alias("weekday")
+    return sales.groupBy(weekday, F.hour("at").alias("hour")).agg(
+        revenue().alias("revenue"), F.count(F.lit(1)).alias("transactions")
+    )
+
+
+def card_sales_without_reader(sales: DataFrame) -> DataFrame:
+    """Per truck name, card sales recorded while the truck was stored as having
+    no card reader: a data-quality signal for the truck dimension."""
+    suspect = _named(sales, "truck_name").where(
+        (F.col("payment_method") == "card") & ~F.col("has_card_reader")
+    )
+    return suspect.groupBy("truck_name").agg(
+        F.count(F.lit(1)).alias("card_sales"), revenue().alias("revenue")
+    )

@@ -22,6 +22,7 @@ from kerbside.functions.parsing import (
 )
 from kerbside.operators import lake_admin, reports
 from kerbside.operators.landed import clean_landed, landed_rejects
+from kerbside.operators.landed import landing_delay_profile as landing_delays
 from kerbside.operators.prepare import (
     clean_transactions as clean,
     drop_missing_keys as drop_keyless,
@@ -297,3 +298,18 @@ def scheduled_runs_replay(spark, folder):
     return maintenance.replay_schedule(
         spark, cleaned_sales(star(spark, folder)), SCHEDULE_FIRST_RUN, SCHEDULE_LAST_RUN, SCHEDULE_EVERY
     )
+
+
+# ---------------------------------------------------------------- added views
+
+
+def revenue_by_weekday_hour(spark, folder):
+    return reports.revenue_by_weekday_hour(stored(spark, folder))
+
+
+def card_sales_without_reader(spark, folder):
+    return reports.card_sales_without_reader(stored(spark, folder))
+
+
+def landing_delay_profile(spark, folder):
+    return landing_delays(_landed(spark, folder))
