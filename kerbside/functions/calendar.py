@@ -54,8 +54,12 @@ def week_start(d: Column | str) -> Column:
 
 
 def hour_start(at: Column | str = "at") -> Column:
-    """A sale time cut down to the start of its hour, still ``timestamp_ntz``."""
-    return F.date_trunc("hour", _col(at)).cast("timestamp_ntz")
+    """A sale time cut down to the start of its hour, still ``timestamp_ntz``.
+
+    Built from the time's own fields, so no session time zone is involved.
+    """
+    t = _col(at)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def partition_key(

@@ -4,6 +4,7 @@ A table folder holds one Parquet dataset per table (``truck_transactions``,
 ``trucks``, ``payment_methods``, ``landed_rows``, ``lake_files`` and
 ``lake_transactions``, the stored lake rows). Every job here has the signature
 ``(spark, folder) -> DataFrame`` and leaves all work to Spark; none writes.
+Each pins the session settings the library relies on (UTC, adaptive execution).
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from kerbside.operators.prepare import (
 )
 from kerbside.plans import dashboard, maintenance
 from kerbside.plans.ingest import cleaned_sales
+from kerbside.session import apply_session_conf
 from kerbside.sources.star import SalesStar
 from kerbside.sources.tables import read_table
 
@@ -47,10 +49,13 @@ SCHEDULE_EVERY = dt.timedelta(hours=3)
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lake rows of a table folder."""
+    apply_session_conf(spark)
     return read_table(spark, folder, "lake_transactions")
 
 
 def star(spark: SparkSession, folder: str) -> SalesStar:
+    """The source star of a table folder."""
+    apply_session_conf(spark)
     return SalesStar.from_table_folder(spark, folder)
 
 
@@ -197,8 +202,13 @@ def clean_transactions(spark, folder):
     return clean(star_join(spark, folder))
 
 
+def _sales(spark, folder):
+    apply_session_conf(spark)
+    return read_table(spark, folder, "truck_transactions")
+
+
 def drop_missing_keys(spark, folder):
-    return drop_keyless(read_table(spark, folder, "truck_transactions"))
+    return drop_keyless(_sales(spark, folder))
 
 
 def fill_payment_method(spark, folder):
@@ -208,24 +218,25 @@ def fill_payment_method(spark, folder):
 
 
 def date_key(spark, folder):
-    sales = read_table(spark, folder, "truck_transactions").where(F.col("at").isNotNull())
+    sales = _sales(spark, folder).where(F.col("at").isNotNull())
     return sales.select("transaction_id", "at", sale_date("at").alias("date"), date_text("at").alias("date_text"))
 
 
 def partition_columns(spark, folder):
-    sales = read_table(spark, folder, "truck_transactions").where(F.col("at").isNotNull())
+    sales = _sales(spark, folder).where(F.col("at").isNotNull())
     return sales.select("transaction_id", "at", *[v.alias(k) for k, v in partition_values("at").items()])
 
 
 def rows_after_watermark(spark, folder):
     watermark = lake_watermark(stored(spark, folder))
-    return after_watermark(read_table(spark, folder, "truck_transactions"), watermark)
+    return after_watermark(_sales(spark, folder), watermark)
 
 
 # ---------------------------------------------------------------- landed text
 
 
 def _landed(spark, folder):
+    apply_session_conf(spark)
     return read_table(spark, folder, "landed_rows")
 
 
@@ -268,6 +279,7 @@ def merge_deduplicate(spark, folder):
 
 
 def _listing(spark, folder):
+    apply_session_conf(spark)
     return read_table(spark, folder, "lake_files")
 
 

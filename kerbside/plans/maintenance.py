@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.calendar import sale_date
+from kerbside.functions.calendar import hour_start, sale_date
 from kerbside.operators.dedupe import (
     drop_stored_keys,
     keep_one_per_key,
@@ -141,7 +141,7 @@ def replay_schedule(
         return F.when(secs <= 0, F.lit(0)).otherwise(F.ceil(secs / F.lit(every_s))).cast("long")
 
     def ceil_hour(t):
-        floor = F.date_trunc("hour", t).cast("timestamp_ntz")
+        floor = hour_start(t)
         return F.when(floor == t, t).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
 
     rows = cleaned.select("transaction_id", "at")
@@ -167,7 +167,7 @@ def replay_schedule(
         .join(seen, "r", "left")
         .withColumns(
             {
-                "watermark": F.date_trunc("hour", F.max("newest").over(before)).cast("timestamp_ntz"),
+                "watermark": hour_start(F.max("newest").over(before)),
                 "seen_upto": F.coalesce(F.sum("seen").over(upto), F.lit(0)),
                 "lake_rows": F.coalesce(F.sum("appended").over(upto), F.lit(0)),
             }
