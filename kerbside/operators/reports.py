@@ -308,19 +308,23 @@ def daily_revenue_by_payment(sales: DataFrame) -> DataFrame:
 def sales_over_time(sales: DataFrame) -> DataFrame:
     """Revenue per date and method, plus each date's total flagged ``is_total``.
 
-    Aggregates the rows once per (date, method), then sums those few rows per
-    date; Spark reuses the one shuffle for both branches.
+    The rows are scanned and aggregated once per (date, method); each of those
+    few aggregated rows then feeds both its method's line and its date's total.
     """
     per_method = sales.groupBy(sale_date("at").alias("date"), "payment_method").agg(
         revenue().alias("revenue")
     )
-    detail = _named(per_method, "payment_method").select(
-        "date", "payment_method", F.lit(False).alias("is_total"), "revenue"
+    layers = F.array(
+        F.struct(F.col("payment_method").alias("payment_method"), F.lit(False).alias("is_total")),
+        F.struct(F.lit(None).cast("string").alias("payment_method"), F.lit(True).alias("is_total")),
     )
-    totals = per_method.groupBy("date").agg(F.sum("revenue").cast(REVENUE).alias("revenue")).select(
-        "date", F.lit(None).cast("string").alias("payment_method"), F.lit(True).alias("is_total"), "revenue"
+    expanded = per_method.select("date", F.explode(layers).alias("layer"), "revenue").select(
+        "date", "layer.payment_method", "layer.is_total", "revenue"
+    )
+    kept = expanded.where(F.col("is_total") | F.col("payment_method").isNotNull())
+    return kept.groupBy("date", "payment_method", "is_total").agg(
+        F.sum("revenue").cast(REVENUE).alias("revenue")
     )
-    return detail.unionByName(totals)
 
 
 def hourly_revenue(sales: DataFrame) -> DataFrame:
@@ -331,8 +335,9 @@ def hourly_revenue(sales: DataFrame) -> DataFrame:
 def revenue_by_period(sales: DataFrame, grains: list[str] = PERIOD_GRAINS) -> DataFrame:
     """Revenue and row count per day, week (from Monday), month and year.
 
-    The rows are aggregated once per date; coarser grains re-aggregate those
-    daily rows, so the stored rows are scanned and shuffled once.
+    The rows are scanned and aggregated once per date; each daily row is then
+    counted towards its week, month and year, so coarser grains cost only a
+    second aggregation over the daily rows.
     """
     daily = daily_totals(sales)
     starts = {
@@ -341,19 +346,12 @@ def revenue_by_period(sales: DataFrame, grains: list[str] = PERIOD_GRAINS) -> Da
         "month": F.trunc("date", "month"),
         "year": F.trunc("date", "year"),
     }
-    parts = [
-        daily.groupBy(starts[g].alias("period_start"))
-        .agg(
-            F.sum("revenue").cast(REVENUE).alias("revenue"),
-            F.sum("transactions").cast("long").alias("transactions"),
-        )
-        .select(F.lit(g).alias("grain"), "period_start", "revenue", "transactions")
-        for g in grains
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), starts[g].alias("period_start")) for g in grains])
+    expanded = daily.select(F.explode(periods).alias("p"), "revenue", "transactions")
+    return expanded.groupBy(F.col("p.grain").alias("grain"), F.col("p.period_start").alias("period_start")).agg(
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.sum("transactions").cast("long").alias("transactions"),
+    )
 
 
 def average_daily_revenue(sales: DataFrame) -> DataFrame:

@@ -77,7 +77,13 @@ def migration_reconciliation(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
     def upto(df: DataFrame) -> DataFrame:
         return df if limit_at is None else df.where(F.col("at") < limit_at)
 
-    stored_ids = lake.select("transaction_id").distinct().withColumn("_stored", F.lit(True))
+    # One pass over the lake gives both its per-day figures and every stored id.
+    in_range = F.lit(True) if limit_at is None else F.col("at") < limit_at
+    lake_pairs = (
+        lake.groupBy(sale_date("at").alias("date"), "transaction_id", in_range.alias("_in_range"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    stored_ids = lake_pairs.select("transaction_id").distinct().withColumn("_stored", F.lit(True))
     source_pairs = (
         upto(cleaned)
         .groupBy(sale_date("at").alias("date"), "transaction_id")
@@ -89,10 +95,7 @@ def migration_reconciliation(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("source_ids"),
         F.count(F.when(F.col("_stored").isNull(), 1)).alias("missing_ids"),
     )
-    lake_pairs = upto(lake).groupBy(sale_date("at").alias("date"), "transaction_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    stored = lake_pairs.groupBy("date").agg(
+    stored = lake_pairs.where("_in_range").groupBy("date").agg(
         F.sum("n").cast("long").alias("lake_rows"), F.count(F.lit(1)).alias("lake_ids")
     )
     both = source.join(stored, "date", "full")
