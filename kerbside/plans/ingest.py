@@ -26,7 +26,13 @@ from kerbside.operators.prepare import (
 )
 from kerbside.schema import JOINED, LAKE
 from kerbside.sources.csv import read_staging_csv, write_staging_csv
-from kerbside.sources.lake import append_to_lake, read_lake, read_lake_or_empty, write_partitioned
+from kerbside.sources.lake import (
+    append_to_lake,
+    read_lake,
+    read_lake_or_empty,
+    stored_watermark,
+    write_partitioned,
+)
 from kerbside.sources.star import SalesStar
 
 
@@ -83,7 +89,7 @@ def incremental_load(
     """Append the sales newer than the lake's newest stored hour.
 
     The watermark is the start of the newest partition hour holding data (none
-    for an empty lake). With ``dedupe`` (the default) the batch keeps one row
+    for an empty lake), read from the partition folders without opening files. With ``dedupe`` (the default) the batch keeps one row
     per transaction id (earliest ``at``, lowest total, lowest truck, lowest
     method) and drops ids the lake already holds, so a rerun appends nothing
     and a ``lookback`` that re-reads older hours stays safe. Without it every
@@ -94,7 +100,7 @@ def incremental_load(
     source or the lake cannot be read. An empty batch succeeds and writes nothing.
     """
     lake = read_lake_or_empty(spark, lake_root)
-    watermark = lake_watermark(lake)
+    watermark = stored_watermark(spark, lake_root)
     batch = incremental_batch(star, watermark, until, lookback).checkpoint(eager=True)
     extracted = batch.count()
     new = batch

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import partition_folder, partition_key, partition_key_of
-from kerbside.operators.prepare import ntz_literal
+from kerbside.operators.prepare import key_to_time, ntz_literal
 from kerbside.schema import LAKE, LAKE_COLUMNS, LAKE_FILES, PARTS
 
 #: The folders that hold lake data, relative to the lake root.
@@ -49,6 +49,31 @@ def read_lake_or_empty(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LAKE)
 
 
+def stored_watermark(spark: SparkSession, root: str) -> dt.datetime | None:
+    """Start of the newest hour partition holding a data file, or None for an
+    empty or missing lake.
+
+    Read from the folder names of the listing alone: the binary file source
+    with no content column selected opens no file, however large the lake.
+    """
+    root = root.rstrip("/")
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("basePath", root)
+            .option("pathGlobFilter", "*.parquet")
+            .load(f"{root}/{PARTITION_GLOB}")
+        )
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    row = files.agg(F.max(partition_key()).alias("k")).first()
+    if row is None or row["k"] is None:
+        return None
+    return key_to_time(row["k"])
+
+
 def read_lake_period(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored rows with ``start <= at < end``, reading only partitions the range can hold.
 
