@@ -8,7 +8,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from fixtures import SALES_SCHEMA, typed_star
 from kerbside.operators.lake_admin import partition_watermark

@@ -3,7 +3,6 @@ map-side combining, no Python in the hot path, and laws between reports."""
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 import pytest
