@@ -98,3 +98,19 @@ def test_reconciliation_adds_up(spark, small):
     assert all(r.missing_ids <= r.source_ids for r in rows)
     stored = read_table(spark, small, "lake_transactions").count()
     assert sum(r.lake_rows for r in rows) == stored
+
+
+def test_dashboard_figures_agree(spark, small):
+    rows = jobs.dashboard_refresh(spark, small).collect()
+    panels = {r.panel for r in rows}
+    assert panels == {"headlines", "revenue_by_truck", "avg_transaction_by_truck", "sales_over_time",
+                      "payment_method_counts", "hourly_revenue", "rating_avg_revenue", "rating_order_count"}
+    head = {r.label: (r.value, r.text) for r in rows if r.panel == "headlines"}
+    total = jobs.total_revenue(spark, small).first().revenue
+    assert head["total_revenue"][0] == pytest.approx(float(total))
+    assert head["transactions"][0] == jobs.transaction_count(spark, small).first().transactions
+    assert head["top_truck"][1] == jobs.top_truck(spark, small).first().truck_name
+    daily_totals = sum(r.value for r in rows if r.panel == "sales_over_time" and r.series == "total")
+    assert daily_totals == pytest.approx(float(total))
+    hourly = sum(r.value for r in rows if r.panel == "hourly_revenue")
+    assert hourly == pytest.approx(float(total))
