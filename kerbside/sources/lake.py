@@ -94,11 +94,14 @@ def write_partitioned(rows: DataFrame, root: str, mode: str = "append") -> None:
     """Write lake rows (partition columns included) under hour partition folders.
 
     ``append`` keeps every file already there. The rebalance lets adaptive
-    execution split a hot hour over several writers and merge quiet ones.
+    execution split a hot hour over several writers and merge quiet ones. Rows
+    are ordered by transaction id within each file, so the id statistics of
+    each row group are narrow and id probes skip most of the lake.
     """
     (
         rows.select(*LAKE_COLUMNS, *PARTS)
         .hint("rebalance", *PARTS)
+        .sortWithinPartitions(*PARTS, "transaction_id")
         .write.mode(mode)
         .partitionBy(*PARTS)
         .parquet(root.rstrip("/"))
