@@ -24,7 +24,8 @@ from kerbside.operators.prepare import (
     star_join,
     to_lake_rows,
 )
-from kerbside.schema import JOINED, LAKE
+from kerbside.operators.landed import clean_landed, landed_rejects
+from kerbside.schema import CLEANED_LANDED, JOINED, LAKE
 from kerbside.sources.csv import read_staging_csv, write_staging_csv
 from kerbside.sources.lake import (
     append_to_lake,
@@ -133,6 +134,23 @@ def extract_to_staging(
     return read_staging_csv(spark, staging_path, JOINED)
 
 
+def clean_landed_extract(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Clean landed extract lines into ``out_root/cleaned`` (one headered CSV,
+    replacing the previous one) and write the lines cleaning drops or repairs,
+    with their reasons, to the quarantine folder ``out_root/quarantine`` beside
+    it. Returns both, read back.
+
+    The two outputs come from one typed pass when the lines are cached by the
+    caller; each is otherwise a single scan of the lines.
+    """
+    root = out_root.rstrip("/")
+    write_staging_csv(clean_landed(lines), f"{root}/cleaned")
+    rejects = landed_rejects(lines)
+    rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    cleaned = read_staging_csv(spark, f"{root}/cleaned", CLEANED_LANDED)
+    return cleaned, spark.read.schema(rejects.schema).parquet(f"{root}/quarantine")
+
+
 def empty_lake_rows(spark: SparkSession) -> DataFrame:
     """A frame with the lake's schema and no rows."""
     return spark.createDataFrame([], LAKE)

@@ -122,3 +122,15 @@ def test_repaired_copy_keeps_one_row_per_id(spark, lake, scratch):
     assert rows[2].total == Decimal("4.00")
     assert sorted(map(tuple, repaired.where("transaction_id <> 2").collect())) == sorted(
         map(tuple, stored.where("transaction_id <> 2").collect()))
+
+
+def test_clean_and_quarantine_account_for_every_line(spark, small, scratch):
+    from kerbside.plans.ingest import clean_landed_extract
+    from kerbside.sources.tables import read_table
+
+    lines = read_table(spark, small, "landed_rows")
+    cleaned, rejects = clean_landed_extract(spark, lines, os.path.join(scratch, "out"))
+    dropped = rejects.where("dropped").count()
+    assert cleaned.count() + dropped == lines.count()
+    assert os.path.isdir(os.path.join(scratch, "out", "quarantine"))
+    assert {r.reason for r in rejects.collect()} <= {"missing_id", "bad_time", "bad_total", "bad_flag"}
