@@ -54,10 +54,20 @@ def build_session(
     return spark
 
 
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def apply_session_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings the library depends on in an existing session."""
+    """Pin the runtime settings the library depends on in an existing session.
+
+    Also bounds the folder-listing job by the cluster's own parallelism when the
+    session still has Spark's default (10,000 tasks, which for a lake of hour
+    folders means one task per folder).
+    """
     for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(_LISTING, "10000") == "10000":
+        spark.conf.set(_LISTING, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

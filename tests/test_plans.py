@@ -114,3 +114,12 @@ def test_dashboard_figures_agree(spark, small):
     assert daily_totals == pytest.approx(float(total))
     hourly = sum(r.value for r in rows if r.panel == "hourly_revenue")
     assert hourly == pytest.approx(float(total))
+
+
+def test_replay_laws_on_real_tables(spark, small):
+    runs = jobs.scheduled_runs_replay(spark, small).orderBy("run_at").collect()
+    assert runs[0].watermark is None and len(runs) == 673
+    assert all(a.lake_rows <= b.lake_rows for a, b in zip(runs, runs[1:]))
+    assert all(r.rows_appended <= r.rows_extracted for r in runs)
+    backfill_ids = jobs.clean_transactions(spark, small).select("transaction_id").distinct().count()
+    assert runs[-1].lake_rows == backfill_ids
