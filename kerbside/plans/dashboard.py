@@ -46,8 +46,9 @@ def dashboard_refresh(lake: DataFrame) -> DataFrame:
     ``panel`` names the headline block or chart, ``label`` the bar, point or
     figure, ``series`` a second key where the chart has one, ``value`` the
     number and ``text`` a name-valued figure. The lake is scanned once: the
-    projected rows are cached for the duration of the refresh. Needs a
-    checkpoint folder (``spark.checkpoint.dir``).
+    projected rows are cached for the duration of the refresh; when a
+    checkpoint folder is set the result is materialised there and the cache is
+    released, otherwise the cached rows stay until the session ends.
     """
     frames = dashboard_frames(lake)
     s = F.col
@@ -85,8 +86,9 @@ def dashboard_refresh(lake: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    # Materialise the small result in the shared checkpoint folder, then release
-    # the cached lake rows: nothing stays cached between refreshes.
-    out = out.checkpoint(eager=True)
-    frames["_base"].unpersist()
+    # With a shared checkpoint folder, materialise the small result there and
+    # release the cached lake rows, so nothing stays cached between refreshes.
+    if lake.sparkSession.sparkContext.getCheckpointDir():
+        out = out.checkpoint(eager=True)
+        frames["_base"].unpersist()
     return out
