@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _named(schema: T.StructType):
-    # Databases may report names in another letter case; keep the declared ones.
-    return [F.col(n).alias(n) for n in schema.fieldNames()]
+def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns under their declared names (databases may report
+    them in another letter case); a declared column the table lacks, such as an
+    optional description, comes back as nulls of its type."""
+    present = {c.lower(): c for c in df.columns}
+    return df.select(
+        *[
+            F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name)
+            if f.name.lower() in present
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def _custom_schema(schema: T.StructType) -> str:
@@ -31,7 +41,7 @@ def read_jdbc_table(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """A small table (a dimension) in one range, with declared column types."""
-    return (
+    df = (
         spark.read.format("jdbc")
         .options(**(properties or {}))
         .option("url", url)
@@ -39,8 +49,8 @@ def read_jdbc_table(
         .option("customSchema", _custom_schema(schema))
         .option("preferTimestampNTZ", "true")
         .load()
-        .select(*_named(schema))
     )
+    return _declared(df, schema)
 
 
 def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str] | None = None):
@@ -87,4 +97,4 @@ def read_jdbc_ranges(
             .option("upperBound", str(int(hi) + 1))
             .option("numPartitions", str(num_partitions))
         )
-    return reader.load().select(*_named(schema))
+    return _declared(reader.load(), schema)

@@ -134,3 +134,22 @@ def test_clean_and_quarantine_account_for_every_line(spark, small, scratch):
     assert cleaned.count() + dropped == lines.count()
     assert os.path.isdir(os.path.join(scratch, "out", "quarantine"))
     assert {r.reason for r in rejects.collect()} <= {"missing_id", "bad_time", "bad_total", "bad_flag"}
+
+
+def test_incremental_load_from_jdbc_star(spark, scratch):
+    """The whole star read over JDBC (embedded Derby), loaded twice: the rerun adds nothing."""
+    from fixtures import typed_star
+    from kerbside.plans.ingest import incremental_load
+    from kerbside.sources.star import SalesStar
+
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true"
+    for name, df in zip(("TRUCK_TRANSACTIONS", "TRUCKS", "PAYMENT_METHODS"), typed_star(spark)):
+        upper = df.select(*[F.col(c).alias(c.upper()) for c in df.columns])
+        upper.write.format("jdbc").option("url", url).option("dbtable", name).save()
+    trucks = spark.read.format("jdbc").option("url", url).option("dbtable", "TRUCKS").load()
+    assert trucks.count() == 5
+    star = SalesStar.from_jdbc(spark, url, num_partitions=3, tables=("TRUCK_TRANSACTIONS", "TRUCKS", "PAYMENT_METHODS"))
+    lake = os.path.join(scratch, "lake")
+    first = incremental_load(spark, star, lake)
+    assert first.rows_appended == 8
+    assert incremental_load(spark, star, lake).rows_appended == 0
