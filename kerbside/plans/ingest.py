@@ -26,7 +26,7 @@ from kerbside.operators.prepare import (
 )
 from kerbside.operators.landed import clean_landed, landed_rejects
 from kerbside.schema import CLEANED_LANDED, JOINED, LAKE
-from kerbside.sources.csv import read_staging_csv, write_staging_csv
+from kerbside.sources.csv import read_staging_csv, staging_run_folder, write_staging_csv
 from kerbside.sources.lake import (
     append_to_lake,
     read_lake,
@@ -117,10 +117,11 @@ def extract_to_staging(
     spark: SparkSession,
     star: SalesStar,
     lake: DataFrame,
-    staging_path: str,
+    staging_root: str,
 ) -> DataFrame:
     """Write the joined, uncleaned source rows after the lake's watermark to a
-    headered staging CSV (replacing the previous one) and return it read back.
+    headered staging CSV in a new run folder under ``staging_root`` (it becomes
+    the current staging file) and return it read back.
 
     Rows with a null sale time are left out. When no row qualifies nothing is
     written and an empty frame is returned.
@@ -128,25 +129,23 @@ def extract_to_staging(
     watermark = lake_watermark(lake)
     sales = rows_after_watermark(star.sales, watermark).where(F.col("at").isNotNull())
     joined = star_join(sales, star.trucks, star.methods).select(*JOINED.fieldNames())
-    written = write_staging_csv(joined, staging_path)
+    folder = staging_run_folder(staging_root)
+    written = write_staging_csv(joined, folder)
     if not written:
         return spark.createDataFrame([], JOINED)
-    return read_staging_csv(spark, staging_path, JOINED)
+    return read_staging_csv(spark, folder, JOINED)
 
 
 def clean_landed_extract(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
-    """Clean landed extract lines into ``out_root/cleaned`` (one headered CSV,
-    replacing the previous one) and write the lines cleaning drops or repairs,
-    with their reasons, to the quarantine folder ``out_root/quarantine`` beside
-    it. Returns both, read back.
-
-    The two outputs come from one typed pass when the lines are cached by the
-    caller; each is otherwise a single scan of the lines.
+    """Clean landed extract lines into a new run folder under ``out_root``: the
+    cleaned rows as one headered CSV in ``cleaned`` (the current cleaned file)
+    and, beside it in ``quarantine``, the lines cleaning drops or repairs with
+    their reasons. Returns both, read back.
     """
-    root = out_root.rstrip("/")
+    root = staging_run_folder(out_root)
     write_staging_csv(clean_landed(lines), f"{root}/cleaned")
     rejects = landed_rejects(lines)
-    rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    rejects.write.mode("errorifexists").parquet(f"{root}/quarantine")
     cleaned = read_staging_csv(spark, f"{root}/cleaned", CLEANED_LANDED)
     return cleaned, spark.read.schema(rejects.schema).parquet(f"{root}/quarantine")
 

@@ -154,13 +154,13 @@ def register_lake_table(spark: SparkSession, name: str, root: str) -> None:
     """Expose the lake as an external SQL table partitioned by the hour columns.
 
     The table's partitions are then discovered from the folders that match the
-    partition layout; other objects at the root are ignored. Dropping the table
-    later keeps the data.
+    partition layout; other objects at the root are ignored. An existing table
+    of that name is kept and only refreshed; dropping the table later keeps the
+    data.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTS)}) LOCATION {_sql_string(root.rstrip('/'))}"
     )
     refresh_lake_table(spark, name)

@@ -15,7 +15,7 @@ from fixtures import typed_star
 from kerbside.operators.prepare import clean_transactions, star_join, to_lake_rows
 from kerbside.plans.maintenance import repair_duplicates
 from kerbside.schema import JOINED, LAKE, SOURCE_SALES
-from kerbside.sources.csv import read_staging_csv, write_staging_csv
+from kerbside.sources.csv import read_staging_csv, staging_run_folder, write_staging_csv
 from kerbside.sources.jdbc import read_jdbc_ranges
 from kerbside.sources.lake import (
     append_to_lake,
@@ -63,13 +63,17 @@ def test_staging_csv_round_trip(spark, scratch):
         (3, 3, 12, -100, None, "  padded  ", "comma, inside", 0, 0, "cash"),
     ]
     df = spark.createDataFrame(rows, JOINED)
-    path = os.path.join(scratch, "staging")
+    root = os.path.join(scratch, "staging")
+    path = staging_run_folder(root)
     assert write_staging_csv(df, path) == 3
     assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 1
     back = read_staging_csv(spark, path, JOINED)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    assert write_staging_csv(df.limit(1), path) == 1
-    assert read_staging_csv(spark, path, JOINED).count() == 1
+    newer = staging_run_folder(root)
+    assert newer > path
+    assert write_staging_csv(df.limit(1), newer) == 1
+    assert read_staging_csv(spark, newer, JOINED).count() == 1
+    assert read_staging_csv(spark, path, JOINED).count() == 3
     assert write_staging_csv(df.limit(0), os.path.join(scratch, "nothing")) == 0
     assert not os.path.exists(os.path.join(scratch, "nothing"))
 
@@ -132,7 +136,8 @@ def test_clean_and_quarantine_account_for_every_line(spark, small, scratch):
     cleaned, rejects = clean_landed_extract(spark, lines, os.path.join(scratch, "out"))
     dropped = rejects.where("dropped").count()
     assert cleaned.count() + dropped == lines.count()
-    assert os.path.isdir(os.path.join(scratch, "out", "quarantine"))
+    (run,) = os.listdir(os.path.join(scratch, "out"))
+    assert sorted(os.listdir(os.path.join(scratch, "out", run))) == ["cleaned", "quarantine"]
     assert {r.reason for r in rejects.collect()} <= {"missing_id", "bad_time", "bad_total", "bad_flag"}
 
 
