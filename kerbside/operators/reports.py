@@ -332,14 +332,22 @@ def hourly_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy(F.hour("at").alias("hour")).agg(revenue().alias("revenue"))
 
 
-def revenue_by_period(sales: DataFrame, grains: list[str] = PERIOD_GRAINS) -> DataFrame:
-    """Revenue and row count per day, week (from Monday), month and year.
-
-    The rows are scanned and aggregated once per date; each daily row is then
-    counted towards its week, month and year, so coarser grains cost only a
-    second aggregation over the daily rows.
+def revenue_by_period(sales: DataFrame, grains: list[str] = PERIOD_GRAINS, by: list[str] | None = None) -> DataFrame:
+    """Revenue and row count per day, week (from Monday), month and year,
+    optionally also per the columns in ``by`` (for example ``["truck_name"]``).
+
+    The rows are scanned and aggregated once per date (and group); each daily
+    row is then counted towards its week, month and year, so coarser grains cost
+    only a second aggregation over the daily rows. Rows with a null group value
+    are left out when grouping.
     """
-    daily = daily_totals(sales)
+    by = list(by or [])
+    rows = sales
+    for column in by:
+        rows = _named(rows, column)
+    daily = rows.groupBy(*by, sale_date("at").alias("date")).agg(
+        revenue().alias("revenue"), F.count(F.lit(1)).alias("transactions")
+    )
     starts = {
         "day": F.col("date"),
         "week": week_start("date"),
@@ -347,8 +355,10 @@ def revenue_by_period(sales: DataFrame, grains: list[str] = PERIOD_GRAINS) -> Da
         "year": F.trunc("date", "year"),
     }
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), starts[g].alias("period_start")) for g in grains])
-    expanded = daily.select(F.explode(periods).alias("p"), "revenue", "transactions")
-    return expanded.groupBy(F.col("p.grain").alias("grain"), F.col("p.period_start").alias("period_start")).agg(
+    expanded = daily.select(*by, F.explode(periods).alias("p"), "revenue", "transactions")
+    return expanded.groupBy(
+        F.col("p.grain").alias("grain"), *by, F.col("p.period_start").alias("period_start")
+    ).agg(
         F.sum("revenue").cast(REVENUE).alias("revenue"),
         F.sum("transactions").cast("long").alias("transactions"),
     )

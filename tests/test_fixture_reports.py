@@ -179,3 +179,12 @@ def test_extra_columns_pass_through(spark):
     joined = star_join(sales.withColumn("till", F.lit("front")), trucks, methods)
     cleaned = clean_transactions(joined)
     assert "till" in cleaned.columns and cleaned.count() == 8
+
+
+def test_revenue_by_period_per_truck(cleaned):
+    rows = reports.revenue_by_period(cleaned, by=["truck_name"]).collect()
+    weeks = {(r.truck_name, r.period_start): r.revenue for r in rows if r.grain == "week"}
+    assert weeks[("Alpha Grill", dt.date(2024, 1, 29))] == Decimal("11.00")
+    assert sum(r.revenue for r in rows if r.grain == "year") == Decimal("37.97")
+    plain = {(r.grain, r.period_start): r.revenue for r in reports.revenue_by_period(cleaned).collect()}
+    assert plain[("month", dt.date(2024, 2, 1))] == Decimal("30.97")
