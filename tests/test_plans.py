@@ -123,3 +123,23 @@ def test_replay_laws_on_real_tables(spark, small):
     assert all(r.rows_appended <= r.rows_extracted for r in runs)
     backfill_ids = jobs.clean_transactions(spark, small).select("transaction_id").distinct().count()
     assert runs[-1].lake_rows == backfill_ids
+
+
+def test_key_ranges_cover_every_key_and_split_clusters(spark):
+    from kerbside.operators.dedupe import key_ranges
+
+    ids = list(range(100, 120)) + [5000] + list(range(9_000_000_000, 9_000_000_050))
+    batch = spark.createDataFrame([(i,) for i in ids] + [(None,)], "transaction_id long")
+    ranges = key_ranges(batch, "transaction_id", max_ranges=3)
+    assert all(any(lo <= i <= hi for lo, hi in ranges) for i in ids)
+    # Ids closer than one bucket (span / 4096) share a range; distant clusters do not.
+    assert ranges == [(100, 5000), (9_000_000_000, 9_000_000_049)]
+    assert len(key_ranges(batch, "transaction_id", max_ranges=1)) == 1
+    assert key_ranges(batch.where("transaction_id IS NULL"), "transaction_id") == []
+
+
+def test_stored_probe_pushes_id_ranges(spark, small, capsys):
+    plan = plan_of(jobs.merge_deduplicate(spark, small), capsys, "simple")
+    scan = [line for line in plan.splitlines() if "FileScan parquet [transaction_id" in line][0]
+    pushed = scan[scan.index("PushedFilters: ["):]
+    assert "Or(" in pushed and "GreaterThanOrEqual(transaction_id," in pushed
