@@ -25,7 +25,7 @@ from kerbside.operators.prepare import (
     to_lake_rows,
 )
 from kerbside.operators.landed import clean_landed, landed_rejects
-from kerbside.schema import CLEANED_LANDED, JOINED, LAKE
+from kerbside.schema import CLEANED_LANDED, JOINED
 from kerbside.sources.csv import read_staging_csv, staging_run_folder, write_staging_csv
 from kerbside.sources.lake import (
     append_to_lake,
@@ -149,7 +149,3 @@ def clean_landed_extract(spark: SparkSession, lines: DataFrame, out_root: str) -
     cleaned = read_staging_csv(spark, f"{root}/cleaned", CLEANED_LANDED)
     return cleaned, spark.read.schema(rejects.schema).parquet(f"{root}/quarantine")
 
-
-def empty_lake_rows(spark: SparkSession) -> DataFrame:
-    """A frame with the lake's schema and no rows."""
-    return spark.createDataFrame([], LAKE)
