@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB running SQL that states the same result over the same tables."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ TABLE_NAMES = [
 ]
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL stored beside the job of that name."""
+def expected_sql(name: str) -> str:
+    """The SQL stored beside the job of that name, stating its result."""
     return resources.files("kerbside.plans").joinpath(f"{name}.sql").read_text()
 
 
@@ -69,7 +69,7 @@ def assert_same_rows(spark_rows, spark_cols, ref_rows, ref_cols):
     assert list(spark_cols) == list(ref_cols), f"columns {spark_cols} != {ref_cols}"
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     right = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
-    assert len(left) == len(right), f"{len(left)} rows != {len(right)} reference rows"
+    assert len(left) == len(right), f"{len(left)} rows != {len(right)} expected rows"
     for a, b in zip(left, right):
         assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
 
