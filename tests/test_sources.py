@@ -158,3 +158,19 @@ def test_incremental_load_from_jdbc_star(spark, scratch):
     first = incremental_load(spark, star, lake)
     assert first.rows_appended == 8
     assert incremental_load(spark, star, lake).rows_appended == 0
+
+
+def test_file_counts_from_a_real_listing(spark, lake):
+    from kerbside.operators.lake_admin import partition_file_counts, partition_watermark
+    from kerbside.sources.lake import list_lake_objects, stored_watermark
+
+    on_disk = [os.path.join(d, n) for d, _, names in os.walk(lake) for n in names
+               if n.endswith(".parquet") and not n.startswith((".", "_"))]
+    listing = list_lake_objects(spark, lake)
+    counts = partition_file_counts(listing).collect()
+    assert sum(r.files for r in counts) == len(on_disk)
+    assert sum(r.bytes for r in counts) == sum(os.path.getsize(p) for p in on_disk)
+    assert len(counts) == 4
+    newest = dt.datetime(2024, 2, 1, 17)
+    assert partition_watermark(listing).first().watermark == newest
+    assert stored_watermark(spark, lake) == newest
