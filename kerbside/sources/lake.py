@@ -21,6 +21,10 @@ from kerbside.schema import LAKE, LAKE_COLUMNS, LAKE_FILES, PARTS
 #: The folders that hold lake data, relative to the lake root.
 PARTITION_GLOB = "year=*/month=*/day=*/hour=*"
 
+#: Smallest shuffle partition adaptive execution keeps when coalescing a write.
+WRITE_MIN_PARTITION = "16KB"
+_MIN_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """All stored rows with their partition columns taken from the folder names.
@@ -98,14 +102,22 @@ def write_partitioned(rows: DataFrame, root: str, mode: str = "append") -> None:
     are ordered by transaction id within each file, so the id statistics of
     each row group are narrow and id probes skip most of the lake.
     """
-    (
-        rows.select(*LAKE_COLUMNS, *PARTS)
-        .hint("rebalance", *PARTS)
-        .sortWithinPartitions(*PARTS, "transaction_id")
-        .write.mode(mode)
-        .partitionBy(*PARTS)
-        .parquet(root.rstrip("/"))
-    )
+    spark = rows.sparkSession
+    previous = spark.conf.get(_MIN_PARTITION)
+    # A write's cost is files opened as much as bytes: keep enough writers when
+    # few bytes spread over many hours, instead of coalescing them into one task.
+    spark.conf.set(_MIN_PARTITION, WRITE_MIN_PARTITION)
+    try:
+        (
+            rows.select(*LAKE_COLUMNS, *PARTS)
+            .hint("rebalance", *PARTS)
+            .sortWithinPartitions(*PARTS, "transaction_id")
+            .write.mode(mode)
+            .partitionBy(*PARTS)
+            .parquet(root.rstrip("/"))
+        )
+    finally:
+        spark.conf.set(_MIN_PARTITION, previous)
 
 
 def append_to_lake(rows: DataFrame, root: str, row_count: int | None = None) -> int:
