@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import lru_cache
 from itertools import islice
@@ -61,11 +62,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         loaded = json.loads(definition)
         self.unit = regex.compile(loaded["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         suffix, alphabet = loaded["model"]["end_of_word_suffix"], _byte_alphabet()
         special = {token["content"] for token in loaded["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         ranks, ends = {}, []
         for token, number in loaded["model"]["vocab"].items():
             if token not in special:
@@ -79,7 +80,7 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
-        plain = [word for word in new if word.isprintable() and word]
+        plain = [word for word in new if word.isprintable() and word and not self.special.search(word)]
         joined = " ".join(plain)
         normal = joined.lower() if joined.isascii() else self.tokenizer.normalizer.normalize_str(joined)
         marked = self.unit.sub("\\g<0>\0", normal).split(" ")

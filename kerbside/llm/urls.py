@@ -96,10 +96,21 @@ def _top(counts: DataFrame, *sums: str) -> list:
 
 
 def word_counts(parts: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> dict[str, int]:
-    """How often each word stands by itself in a host or path; unwanted words count at least once."""
+    """How often each word stands by itself in a host or path; unwanted words count at least once.
+
+    A name that joins an unwanted word of over three letters with another word found is not a word itself.
+    """
     names = F.split(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+")
     words = parts.select(F.explode(names).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
-    return dict.fromkeys(unwanted, 1) | {row.word: row.n for row in _top(words.where("length(word) > 1"), "n")}
+    counts = dict.fromkeys(unwanted, 1) | {row.word: row.n for row in _top(words.where("length(word) > 1"), "n")}
+    long = [bad for bad in unwanted if len(bad) > 3]
+    joined = {
+        word
+        for word in counts
+        for bad in long
+        if (word.endswith(bad) and word[: -len(bad)] in counts) or (word.startswith(bad) and word[len(bad) :] in counts)
+    }
+    return {word: n for word, n in counts.items() if word not in joined}
 
 
 def fit_words(parts: DataFrame, counts: dict[str, int], unwanted: tuple[str, ...] = UNWANTED) -> dict[str, float]:
