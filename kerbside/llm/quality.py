@@ -8,6 +8,7 @@ rule costs, reads the ledger and never the texts. Only DataFrame functions are u
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,7 +126,9 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         F.coalesce(_repeat_words(F.col("placed")), F.lit(0)).alias("n_repeat_words"),
     )
-    return result.select("doc_id", *(F.col(c).cast("long") for c in result.columns[1:]))
+    result = result.select("doc_id", *(F.col(c).cast("long") for c in result.columns[1:]))
+    # Spark moves no filter below observed rows. Moved down, it would split a text anew for every word.
+    return result.observe(f"measured-{uuid.uuid4().hex}", F.count("*").alias("documents"))
 
 
 def rule_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
