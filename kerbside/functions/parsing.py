@@ -20,7 +20,7 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "None"]
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,7 +67,7 @@ def cents_to_amount(c: Column | str) -> Column:
     whole = F.regexp_extract(t, _DECIMAL, 2)
     fraction = F.regexp_extract(t, _DECIMAL, 3)
     rounds_up = F.substring(fraction, 1, 1) >= F.lit("5")
-    cents = whole.try_cast("decimal(38,0)") + F.when(rounds_up, 1).otherwise(0)
+    cents = F.try_add(whole.try_cast("decimal(38,0)"), F.when(rounds_up, 1).otherwise(0).cast("decimal(38,0)"))
     signed = F.when(sign == "-", -cents).otherwise(cents)
     amount = (signed * F.lit(Decimal("0.01"))).try_cast(AMOUNT)
     return F.when(t.rlike(_DECIMAL), amount)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.calendar import partition_key, with_partition_columns
+from kerbside.functions.calendar import partition_start, with_partition_columns
 from kerbside.functions.parsing import (
     cents_to_amount,
     fill_payment_method,
@@ -94,7 +94,7 @@ def clean_transactions(df: DataFrame) -> DataFrame:
         if types.get(key) == "string":
             changes[key] = parse_integer(key)
     if types.get("fsa_rating") == "string":
-        changes["fsa_rating"] = parse_integer("fsa_rating").cast("int")
+        changes["fsa_rating"] = parse_integer("fsa_rating").try_cast("int")
     return drop_missing_keys(df.withColumns(changes))
 
 
@@ -132,13 +132,6 @@ def ntz_literal(moment: dt.datetime):
 def lake_watermark(lake: DataFrame) -> dt.datetime | None:
     """Start of the newest partition hour among stored rows, or None if there are none.
 
-    Reads only the four partition columns.
+    Reads only the four partition columns; values that form no real hour are ignored.
     """
-    row = lake.agg(F.max(partition_key()).alias("k")).first()
-    return None if row is None or row["k"] is None else key_to_time(row["k"])
-
-
-def key_to_time(key: int) -> dt.datetime:
-    """The start time of the partition with key ``YYYYMMDDHH``."""
-    key = int(key)
-    return dt.datetime(key // 1000000, key // 10000 % 100, key // 100 % 100, key % 100)
+    return lake.agg(F.max(partition_start())).first()[0]

@@ -56,9 +56,8 @@ def missed_late_rows(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
     candidates = cleaned.where(F.col("at") <= ntz_literal(watermark)).select(
         "transaction_id", "truck_id", "payment_method_id", "total", "at"
     )
-    first = keep_one_per_key(candidates, "transaction_id", sale_preference())
-    stored = lake.select("transaction_id").distinct()
-    return first.join(stored, "transaction_id", "left_anti")
+    missing = candidates.join(lake.select("transaction_id"), "transaction_id", "left_anti")
+    return keep_one_per_key(missing, "transaction_id", sale_preference())
 
 
 def migration_reconciliation(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
@@ -140,8 +139,8 @@ def replay_schedule(
     start = ntz_literal(first_run)
 
     def run_of(t):
-        secs = F.timestamp_diff("SECOND", start, t)
-        return F.when(secs <= 0, F.lit(0)).otherwise(F.ceil(secs / F.lit(every_s))).cast("long")
+        late, step = F.timestamp_diff("MICROSECOND", start, t), every_s * 1_000_000
+        return F.when(late <= 0, F.lit(0)).otherwise(F.call_function("div", late + F.lit(step - 1), F.lit(step))).cast("long")
 
     def ceil_hour(t):
         floor = hour_start(t)
@@ -176,17 +175,13 @@ def replay_schedule(
             }
         )
     )
-    # Rows at or before each hour boundary, over a dense list of hours.
+    # Rows at or before each run's watermark: a running sum over hours with rows and watermarks.
     hourly = fine.groupBy("h").agg(F.sum("n").alias("n"))
-    span = hourly.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    dense = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h")
-    ).join(hourly, "h", "left")
-    upto_hour = dense.select(
-        F.col("h").alias("watermark"),
-        F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)).alias(
-            "seen_by_watermark"
-        ),
+    marks = per_run.where("watermark is not null").select(F.col("watermark").alias("h"), F.lit(0).cast("long").alias("n"))
+    upto_hour = (
+        hourly.unionByName(marks)
+        .select(F.col("h").alias("watermark"), F.sum("n").over(Window.orderBy("h")).alias("seen_by_watermark"))
+        .distinct()
     )
     result = per_run.join(upto_hour, "watermark", "left")
     return result.select(

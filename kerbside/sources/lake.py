@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.calendar import partition_folder, partition_key, partition_key_of
-from kerbside.operators.prepare import key_to_time, ntz_literal
+from kerbside.functions.calendar import partition_folder, partition_key, partition_key_of, partition_start
+from kerbside.operators.prepare import ntz_literal
 from kerbside.schema import LAKE, LAKE_COLUMNS, LAKE_FILES, PARTS
 
 #: The folders that hold lake data, relative to the lake root.
@@ -26,27 +26,29 @@ WRITE_MIN_PARTITION = "16KB"
 _MIN_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-def read_lake(spark: SparkSession, root: str) -> DataFrame:
+def read_lake(spark: SparkSession, root: str, folders: str = PARTITION_GLOB) -> DataFrame:
     """All stored rows with their partition columns taken from the folder names.
 
+    ``folders`` is a pattern below the root that limits which partitions are listed.
+
     Raises if the lake has no partition folders yet; see :func:`read_lake_or_empty`.
     """
     root = root.rstrip("/")
     return (
         spark.read.schema(LAKE)
         .option("basePath", root)
-        .parquet(f"{root}/{PARTITION_GLOB}")
+        .parquet(f"{root}/{folders}")
         .select(*LAKE_COLUMNS, *PARTS)
     )
 
 
-def read_lake_or_empty(spark: SparkSession, root: str) -> DataFrame:
+def read_lake_or_empty(spark: SparkSession, root: str, folders: str = PARTITION_GLOB) -> DataFrame:
     """Like :func:`read_lake`, but a missing or empty lake reads as no rows.
 
     Any other failure (permissions, unreadable files) still raises.
     """
     try:
-        return read_lake(spark, root)
+        return read_lake(spark, root, folders)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -57,7 +59,8 @@ def stored_watermark(spark: SparkSession, root: str) -> dt.datetime | None:
     """Start of the newest hour partition holding a data file, or None for an
     empty or missing lake.
 
-    Read from the folder names of the listing alone: the binary file source
+    Folders that name no real hour, such as ``hour=24``, are ignored. Read from
+    the folder names of the listing alone: the binary file source
     with no content column selected opens no file, however large the lake.
     """
     root = root.rstrip("/")
@@ -72,23 +75,37 @@ def stored_watermark(spark: SparkSession, root: str) -> dt.datetime | None:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    row = files.agg(F.max(partition_key()).alias("k")).first()
-    if row is None or row["k"] is None:
-        return None
-    return key_to_time(row["k"])
+    return files.agg(F.max(partition_start())).first()[0]
+
+
+def period_folders(start: dt.datetime, last: dt.datetime) -> str:
+    """A folder pattern that holds every partition from ``start`` to ``last``, padded with zeros or not.
+
+    It narrows year, month, day and hour down to the first one in which the two differ.
+    """
+    levels, same = [], True
+    for name in PARTS:
+        low, high = getattr(start, name), getattr(last, name)
+        values = range(low, high + 1) if same else ()
+        levels.append(f"{name}={{{','.join(sorted({f for v in values for f in (str(v), f'{v:02d}')}))}}}" if same else f"{name}=*")
+        same = same and low == high
+    return "/".join(levels)
 
 
 def read_lake_period(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored rows with ``start <= at < end``, reading only partitions the range can hold.
 
-    The partition predicate is stated on the partition columns, so Spark prunes
-    folders before listing their files; the ``at`` bounds go to the Parquet
-    reader as pushed filters.
+    Only folders that may lie in the range are listed, then pruned by the exact
+    partition hours; the ``at`` bounds go to the Parquet reader as pushed filters.
+    A range without partitions, or an empty one, has no rows.
     """
+    if start >= end:
+        return spark.createDataFrame([], LAKE).select(*LAKE_COLUMNS, *PARTS)
     key = partition_key()
     first = partition_key_of(start)
-    last = partition_key_of(end - dt.timedelta(microseconds=1))
-    lake = read_lake(spark, root)
+    final = end - dt.timedelta(microseconds=1)
+    last = partition_key_of(final)
+    lake = read_lake_or_empty(spark, root, period_folders(start, final))
     return lake.where((key >= first) & (key <= last)).where(
         (F.col("at") >= ntz_literal(start)) & (F.col("at") < ntz_literal(end))
     )

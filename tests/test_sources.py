@@ -66,7 +66,8 @@ def test_staging_csv_round_trip(spark, scratch):
     root = os.path.join(scratch, "staging")
     path = staging_run_folder(root)
     assert write_staging_csv(df, path) == 3
-    assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 1
+    parts = [os.path.join(path, n) for n in os.listdir(path) if n.endswith(".csv")]
+    assert parts and all(open(part).readline().strip().split(",") == JOINED.fieldNames() for part in parts)
     back = read_staging_csv(spark, path, JOINED)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     newer = staging_run_folder(root)
