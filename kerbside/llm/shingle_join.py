@@ -22,6 +22,9 @@ from kerbside.llm.shingles import mix, shingle_sets
 #: Entries of the table that estimates how many documents hold a shingle. One byte each is broadcast.
 COUNT_BITS = 22
 
+#: Bits of the filter that picks the documents to read again for verification.
+FILTER_BITS = 25
+
 _BLOCK = 1 << 16
 
 
@@ -154,19 +157,58 @@ def _postings(docs: DataFrame, table: np.ndarray, mean: float, width: int, perce
     return docs.select("text").mapInArrow(run, "key long, id long")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """Rows (id, shingles): the whole set of each given document, under its set's id."""
+def _filter_places(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits that stand for each id in the filter."""
+    mixed = mix(ids.to_numpy().view(np.uint64) + np.uint64(1))
+    shift = np.uint64(64 - FILTER_BITS)
+    return (mixed >> shift).view(np.int64), (mix(mixed) >> shift).view(np.int64)
 
-    def run(batches):
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of the ids in the only column: a bit array of fixed size, built over all tasks."""
+
+    def mark(batches):
+        marks = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            for places in _filter_places(batch.column(0)):
+                marks[places] = True
+        blocks = np.packbits(marks).reshape(-1, _BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        packed = pa.array([blocks[k].tobytes() for k in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), packed], ["block", "marks"])
+
+    def unite(batches):
+        found: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = list(shingle_sets(batch.column(0).slice(at, 500), width))
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found[block] = found.get(block, 0) | np.frombuffer(packed, "u1")
+        if found:
+            packed = pa.array([marks.tobytes() for marks in found.values()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int32()), packed], ["block", "marks"])
+
+    result, schema = np.zeros((1 << FILTER_BITS) // 8, "u1"), "block int, marks binary"
+    for row in ids.mapInArrow(mark, schema).repartition("block").mapInArrow(unite, schema).collect():  # the filter's size
+        result[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row.marks, "u1")
+    return np.unpackbits(result).astype(bool)
+
+
+def _sets(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
+    """Rows (id, shingles): whole sets, under their ids, of the documents that the filter lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def run(batches):
+        marks = np.unpackbits(shared.value).astype(bool)
+        for whole in batches:
+            first, second = _filter_places(whole.column(0))
+            texts = whole.column(1).filter(pa.array(marks[first] & marks[second]))
+            for at in range(0, len(texts), 500):
+                sets = [s for s in shingle_sets(texts.slice(at, 500), width) if len(s)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["id", "shingles"],
                 )
 
-    return docs.select("text").mapInArrow(run, "id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -182,13 +224,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     summaries = written(_summaries(docs, width), "shingle-summaries")
     table, mean = _frequency_table(summaries)
     documents = summaries.where("block is null").select("doc_id", "set_id", "n_shingles")
+    distinct = documents.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
+    )
+    distinct = written(distinct, "distinct-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "candidates")
+        size = lambda c: distinct.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"size_{c}"))
+        near = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+        pairs = written(pairs.join(size("a"), "a").join(size("b"), "b").where(near).select("a", "b"), "candidates")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        wanted = documents.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-        texts = docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-        sets = written(_sets(texts, width), "shingle-sets")
+        wanted = _id_filter(distinct.join(ids, "set_id", "left_semi").select("doc_id"))
+        sets = _sets(docs, wanted, width)
         left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         both = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - both
