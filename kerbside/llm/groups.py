@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.session import work_folder
@@ -52,12 +52,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def groups_by_shared_keys(postings: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def groups_by_shared_keys(
+    postings: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    plausible: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Groups of ids linked directly or through others, as columns id and component.
 
     ``postings`` has columns key and id (long): ids that may be similar share a key.
     ``verify`` takes candidate pairs (a, b) and returns those that are links. Ids
-    without a link are absent from the result.
+    without a link are absent from the result. With ``plausible``, postings also have a
+    column sketch, and only pairs whose sketches it accepts become candidates.
 
     Comparing all ids under a key with each other would grow with the square of a
     group of copies. So the ids under a key are first compared with the smallest
@@ -66,21 +71,25 @@ def groups_by_shared_keys(postings: DataFrame, verify: Callable[[DataFrame], Dat
     pairs inside a group could not change it.
     """
     ordered = Window.partitionBy("key").orderBy("id")
+    sketch = ["sketch"] if plausible else []
+    near_first = plausible(F.col("sketch"), F.first("sketch").over(ordered)) if plausible else F.lit(True)
     shared = (
         postings.withColumn("first_id", F.first("id").over(ordered))
         .withColumn("next_id", F.lead("id").over(ordered))
+        .withColumn("near_first", near_first)
         .where("id <> first_id or next_id <> id")
-        .select("key", "id", "first_id")
+        .select("key", "id", "first_id", "near_first", *sketch)
     )
     shared = written(shared, "shared-keys")
-    pairs = shared.where("id <> first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = shared.where("id <> first_id and near_first").select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
     links = written(verify(pairs), "direct-links")
     found = written(connected_components(links), "groups")
 
     members = (
-        shared.distinct()
+        shared.drop("near_first")
+        .distinct()
         .join(found, "id", "left")
-        .select("key", "id", "first_id", F.coalesce("component", "id").alias("component"))
+        .select("key", "id", "first_id", *sketch, F.coalesce("component", "id").alias("component"))
     )
     mixed = (
         members.groupBy("key", "component")
@@ -96,6 +105,8 @@ def groups_by_shared_keys(postings: DataFrame, verify: Callable[[DataFrame], Dat
         "one.component <> other.component and (other.component = other.largest or one.id < other.id)"
         " and one.id <> one.first_id and other.id <> other.first_id"
     )
+    if plausible:
+        apart = apart.where(plausible(F.col("one.sketch"), F.col("other.sketch")))
     rest = apart.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
     more = written(verify(rest), "further-links")
     if more.isEmpty():
