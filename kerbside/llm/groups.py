@@ -56,13 +56,15 @@ def groups_by_shared_keys(
     postings: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     plausible: Callable[[Column, Column], Column] | None = None,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Groups of ids linked directly or through others, as columns id and component.
 
     ``postings`` has columns key and id (long): ids that may be similar share a key.
     ``verify`` takes candidate pairs (a, b) and returns those that are links. Ids
-    without a link are absent from the result. With ``plausible``, postings also have a
-    column sketch, and only pairs whose sketches it accepts become candidates.
+    without a link are absent from the result. With ``plausible``, only pairs whose
+    sketches it accepts become candidates; sketches are a column sketch of the postings
+    or, if large, a table (id, sketch) of their own, used for pairs between groups only.
 
     Comparing all ids under a key with each other would grow with the square of a
     group of copies. So the ids under a key are first compared with the smallest
@@ -71,8 +73,8 @@ def groups_by_shared_keys(
     pairs inside a group could not change it.
     """
     ordered = Window.partitionBy("key").orderBy("id")
-    sketch = ["sketch"] if plausible else []
-    near_first = plausible(F.col("sketch"), F.first("sketch").over(ordered)) if plausible else F.lit(True)
+    sketch = ["sketch"] if "sketch" in postings.columns else []
+    near_first = plausible(F.col("sketch"), F.first("sketch").over(ordered)) if sketch else F.lit(True)
     shared = (
         postings.withColumn("first_id", F.first("id").over(ordered))
         .withColumn("next_id", F.lead("id").over(ordered))
@@ -100,6 +102,8 @@ def groups_by_shared_keys(
         .select("key", "largest")
     )
     open_members = written(members.join(mixed, "key"), "open-keys")
+    if sketches is not None:
+        open_members = open_members.join(sketches, "id")
     one, other = open_members.where("component <> largest").alias("one"), open_members.alias("other")
     apart = one.join(other, "key").where(
         "one.component <> other.component and (other.component = other.largest or one.id < other.id)"

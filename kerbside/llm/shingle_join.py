@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.groups import groups_by_shared_keys, written
@@ -22,6 +22,9 @@ from kerbside.llm.shingles import mix, shingle_sets
 #: Entries of the table that estimates how many documents hold a shingle. One byte each is broadcast.
 COUNT_BITS = 22
 
+#: 64-bit words of a set's parity sketch, which rules out most unequal sets of under 800 shingles.
+PARITY_WORDS = 8
+
 #: Bits of the filter that picks the documents to read again for verification.
 FILTER_BITS = 25
 
@@ -34,8 +37,23 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.asarray([total], np.uint64)).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of members fall on it: sets differ in at least as many members as bits."""
+    places = (shingles & np.uint64(64 * PARITY_WORDS - 1)).view(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * PARITY_WORDS) & 1).astype(bool)).view(np.int64)
+
+
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether sketches (size, then parities) allow a similarity of ``percent``; never false for similar sets."""
+    bits = sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(1, PARITY_WORDS + 1)), F.lit(0))
+    least = F.greatest(bits.cast("long"), F.abs(F.get(a, F.lit(0)) - F.get(b, F.lit(0))))
+    return (100 + percent) * least <= (100 - percent) * (F.get(a, F.lit(0)) + F.get(b, F.lit(0)))
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's id and size; per task how often it met each shingle (hashed to a table)."""
+    """Per document its set's id, size and parities; per task how often it met each shingle (hashed to a table)."""
+
+    names = ["doc_id", "set_id", "n_shingles", "block", "counts", "parity"]
 
     def run(batches):
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
@@ -47,19 +65,20 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
             sizes = [len(s) for s in sets]
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc_id", "set_id", "n_shingles", "block", "counts"],
+                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()), pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
+                names,
             )
         blocks = counts.reshape(-1, _BLOCK)
         used = [k for k in range(len(blocks)) if blocks[k].any()]
         none = pa.nulls(len(used), pa.int64())
         packed = [blocks[k].astype("u1" if blocks[k].max() < 256 else "<u4").tobytes() for k in used]
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
-            ["doc_id", "set_id", "n_shingles", "block", "counts"],
+            [none, none, none, pa.array(used, pa.int32()), pa.array(packed, pa.binary()), pa.nulls(len(used), pa.list_(pa.int64()))],
+            names,
         )
 
-    return docs.mapInArrow(run, "doc_id long, set_id long, n_shingles long, block int, counts binary")
+    schema = "doc_id long, set_id long, n_shingles long, block int, counts binary, parity array<long>"
+    return docs.mapInArrow(run, schema)
 
 
 def _frequency_table(summaries: DataFrame) -> tuple[np.ndarray, float]:
@@ -223,11 +242,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summaries = written(_summaries(docs, width), "shingle-summaries")
     table, mean = _frequency_table(summaries)
-    documents = summaries.where("block is null").select("doc_id", "set_id", "n_shingles")
+    documents = summaries.where("block is null").select("doc_id", "set_id", "n_shingles", "parity")
+    parities = [F.max(F.get("parity", F.lit(k))).alias(f"parity_{k}") for k in range(PARITY_WORDS)]
     distinct = documents.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), *parities
     )
     distinct = written(distinct, "distinct-sets")
+    sketch = F.array("n_shingles", *(f"parity_{k}" for k in range(PARITY_WORDS)))
+    sketches = distinct.select(F.col("set_id").alias("id"), sketch.alias("sketch"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         size = lambda c: distinct.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"size_{c}"))
@@ -241,7 +263,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         union = F.size("of_a") + F.size("of_b") - both
         return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
-    found = groups_by_shared_keys(_postings(docs, table, mean, width, percent), verify)
+    found = groups_by_shared_keys(_postings(docs, table, mean, width, percent), verify, lambda a, b: _may_be_similar(a, b, percent), sketches)
     grouped = documents.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
