@@ -4,18 +4,20 @@ Host names run words together, so each name is split into the most probable word
 (Viterbi over word frequencies). A multinomial naive Bayes model then weighs the words
 of host and path. It learns from the urls themselves: those whose host has a word of a
 short list of unwanted subjects are examples of what to block, all others of what to allow.
+Frequencies and weights of all words stay in tables, so their number isn't limited.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 from math import log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.groups import written
+
 #: (host and path, verdict); the longest rule that fits decides.
 RULES = (
     ("com/", "allow"),
@@ -28,8 +30,8 @@ RULES = (
 #: Words for unwanted subjects: advertising, gambling, adult pages, pills and spam.
 UNWANTED = ("ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-#: Words whose frequencies are kept, the most frequent first; others count as unknown.
-VOCABULARY = 50_000
+#: Letters of the longest word that names are split into.
+LONGEST = 24
 
 _LETTERS = re.compile("[a-z]+")
 
@@ -53,22 +55,17 @@ def fitting_rule(rules: tuple[tuple[str, str], ...] = RULES) -> Column:
 
 
 class Splitter:
-    """Splits names into words by the most probable path over word frequencies."""
+    """Splits names into words by the most probable path over word frequencies.
+
+    ``total`` is the sum of all frequencies, if ``counts`` has only the words that can occur in the names.
+    """
 
-    def __init__(self, counts: dict[str, int], longest: int = 24):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], longest: int = LONGEST, total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: -log(n / total) for word, n in counts.items()}
         self.unknown, self.longest = log(total) + 2, longest
-        self.known: dict[str, tuple[str, ...]] = {}
 
     def __call__(self, name: str) -> tuple[str, ...]:
-        if name not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            self.known[name] = self._split(name)
-        return self.known[name]
-
-    def _split(self, name: str) -> tuple[str, ...]:
         best, start = [0.0], [0]
         for end in range(1, len(name) + 1):
             # An unknown word costs more the longer it is, but less than its letters one by one.
@@ -86,65 +83,67 @@ class Splitter:
         return tuple(reversed(words))
 
 
-def _url_words(split: Splitter, host: str, path: str) -> tuple[list[str], list[str]]:
-    return [w for name in _LETTERS.findall(host) for w in split(name)], _LETTERS.findall(path.lower())
-
+def word_counts(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
+    """word and n: how often each word stands by itself in a host or path; unwanted words count at least once.
 
-def _top(counts: DataFrame, *sums: str) -> list:
-    """The most frequent words: at most VOCABULARY rows."""
-    return counts.orderBy(F.desc(reduce(lambda a, b: a + b, map(F.col, sums))), "word").limit(VOCABULARY).collect()
-
-
-def word_counts(parts: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> dict[str, int]:
-    """How often each word stands by itself in a host or path; unwanted words count at least once.
-
-    A name that joins an unwanted word of over three letters with another word found is not a word itself.
+    Takes host, path and n, the number of pages with that url. A name that joins an unwanted
+    word of over three letters with another word found is not a word itself.
     """
     names = F.split(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+")
-    words = parts.select(F.explode(names).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
-    counts = dict.fromkeys(unwanted, 1) | {row.word: row.n for row in _top(words.where("length(word) > 1"), "n")}
-    long = [bad for bad in unwanted if len(bad) > 3]
-    joined = {
-        word
-        for word in counts
-        for bad in long
-        if (word.endswith(bad) and word[: -len(bad)] in counts) or (word.startswith(bad) and word[len(bad) :] in counts)
-    }
-    return {word: n for word, n in counts.items() if word not in joined}
-
-
-def fit_words(parts: DataFrame, counts: dict[str, int], unwanted: tuple[str, ...] = UNWANTED) -> dict[str, float]:
-    """Naive Bayes weights: how much each word speaks for blocking. The empty word holds the constant."""
-    seeds = frozenset(unwanted)
+    found = urls.select(F.explode(names).alias("word"), "n").where("length(word) > 1")
+    seeds = urls.sparkSession.createDataFrame([(word, 0) for word in unwanted], "word string, n long")
+    counts = found.unionByName(seeds).groupBy("word").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n"))
+    counts = written(counts, "word-counts")
+    rests = [
+        F.when(cut(F.col("word"), F.lit(bad)), F.expr(rest.format(len(bad))))
+        for bad in unwanted
+        if len(bad) > 3
+        for cut, rest in ((F.endswith, "left(word, length(word) - {})"), (F.startswith, "substring(word, {} + 1)"))
+    ]
+    if not rests:
+        return counts
+    parts = counts.select(F.col("word").alias("name"), F.explode(F.array_compact(F.array(*rests))).alias("word"))
+    joined = parts.join(counts, "word", "left_semi").select(F.col("name").alias("word")).distinct()
+    return counts.join(joined, "word", "left_anti")
+
+
+def host_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """host and words: the words that each host's names are split into.
+
+    A host is joined with the frequencies of all its parts that are words, which is all that splitting it needs.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hosts = urls.select("host").distinct()
+    pieces = F.expr(
+        "flatten(transform(regexp_extract_all(host, '[a-z]+', 0), name -> flatten(transform(sequence(1, length(name)),"
+        f" at -> transform(sequence(1, least({LONGEST}, length(name) - at + 1)), size -> substring(name, at, size))))))"
+    )
+    known = hosts.select("host", F.explode_outer(F.array_distinct(pieces)).alias("word")).join(counts, "word", "left")
+    known = known.groupBy("host").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))
 
     def run(batches):
-        split, tally = Splitter(counts), {}
         for batch in batches:
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                of_host, of_path = _url_words(split, host, path)
-                bad = not seeds.isdisjoint(of_host)
-                for word in ("", *of_host, *of_path):
-                    tally.setdefault(word, [0, 0])[bad] += 1
-            if len(tally) > 100_000:
-                yield _tallied(tally)
-                tally = {}
-        yield _tallied(tally)
-
-    totals = parts.select("host", "path").mapInArrow(run, "word string, good long, bad long")
-    totals = totals.groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    documents = totals.where("word = ''").first()
-    if documents is None:
-        return {"": 0.0}
-    rows = _top(totals.where("word <> ''"), "good", "bad")
-    good, bad = (sum(getattr(row, name) for row in rows) + len(rows) for name in ("good", "bad"))
-    weights = {row.word: log((row.bad + 1) / bad) - log((row.good + 1) / good) for row in rows}
-    return weights | {"": log(documents.bad + 1) - log(documents.good + 1)}
-
-
-def _tallied(tally: dict[str, list[int]]) -> pa.RecordBatch:
-    good, bad = zip(*tally.values()) if tally else ((), ())
-    columns = [pa.array([*tally], pa.string()), pa.array(good, pa.int64()), pa.array(bad, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["word", "good", "bad"])
+            words = []
+            for host, found in zip(batch.column("host").to_pylist(), batch.column("known").to_pylist()):
+                split = Splitter({item["word"]: item["n"] for item in found}, total=total)
+                words.append([word for name in _LETTERS.findall(host) for word in split(name)])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(words, pa.list_(pa.string()))], ["host", "words"])
+
+    return known.mapInArrow(run, "host string, words array<string>")
+
+
+def fit_words(words: DataFrame) -> tuple[DataFrame, float]:
+    """Naive Bayes weights (word, weight): how much each word speaks for blocking; and the constant.
+
+    Takes the words of each url, n and whether it is an example of what to block (bad).
+    """
+    good, bad = (F.sum(F.when(F.col("bad") == is_bad, F.col("n")).otherwise(0)) for is_bad in (False, True))
+    pages = words.agg(good.alias("good"), bad.alias("bad")).first()
+    tally = words.select(F.explode("words").alias("word"), "n", "bad").groupBy("word").agg(good.alias("good"), bad.alias("bad"))
+    tally = written(tally, "word-tally")
+    sums = tally.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.count("*").alias("words")).first()
+    share = lambda name: F.log((F.col(name) + 1) / F.lit(float((sums[name] or 0) + sums.words)))
+    return tally.select("word", (share("bad") - share("good")).alias("weight")), log((pages.bad or 0) + 1) - log((pages.good or 0) + 1)
 
 
 def judge_urls(
@@ -157,21 +156,19 @@ def judge_urls(
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
-    counts = word_counts(parts, unwanted)
-    weights = fit_words(parts, counts, unwanted)
-
-    def run(batches):
-        split = Splitter(counts)
-        for batch in batches:
-            words, scores = [], []
-            for name, rest in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                of_host, of_path = _url_words(split, name, rest)
-                words.append(" ".join(of_host))
-                known = [weights[word] for word in of_host + of_path if word in weights]
-                scores.append(weights[""] + sum(known) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words, pa.string()), pa.array(scores, pa.float64())], ["page_id", "host", "path", "host_words", "score"])
-
-    scored = parts.mapInArrow(run, "page_id long, host string, path string, host_words string, score double")
+    urls = written(parts.groupBy("host", "path").agg(F.count("*").alias("n")), "urls")
+    split = host_words(urls, word_counts(urls, unwanted))
+    words = urls.join(split, "host").select(
+        "host", "path", "n", F.array_join("words", " ").alias("host_words"),
+        F.arrays_overlap("words", F.array(*map(F.lit, unwanted)).cast("array<string>")).alias("bad"),
+        F.concat("words", F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))).alias("words"),
+    )
+    words = written(words, "url-words")
+    weights, constant = fit_words(words)
+    sums = words.select("host", "path", F.explode("words").alias("word")).join(weights, "word")
+    sums = sums.groupBy("host", "path").agg((F.sum("weight") + constant).alias("score"))
+    judged = words.select("host", "path", "host_words").join(sums, ["host", "path"], "left")
+    scored = parts.join(judged, ["host", "path"]).withColumn("score", F.coalesce("score", F.lit(0.0)))
     scored = scored.withColumn("rule", fitting_rule(rules))
     verdict = F.when(F.col("score") > 0, "block").otherwise("allow")
     for rule, decision in rules:

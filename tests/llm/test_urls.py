@@ -38,5 +38,13 @@ def test_words_of_unwanted_subjects_block(spark):
     assert [found[i].verdict for i in range(60, 81)] == ["block"] * 21
 
 
+def test_a_rare_unwanted_word_blocks_among_many_words(spark):
+    letters = "bcdfghjklmnpqrstvwxz"
+    word = lambda i: "".join(letters[i // 20**k % 20] for k in range(4))
+    common = [f"https://garden.org/{' '.join(map(word, range(at, at + 20_000)))}" for at in (0, 20_000, 40_000)]
+    found = judged(spark, common * 8 + [f"https://viagra.org/{i}" for i in range(6)])
+    assert [row.verdict for _, row in sorted(found.items())] == ["allow"] * 24 + ["block"] * 6
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
