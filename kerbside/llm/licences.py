@@ -89,23 +89,28 @@ def notice_spans(
     words = docs.select("doc_id", F.split(_words(F.col("text")), " ").alias("words"))
     runs = words.select("doc_id", F.posexplode(_runs(F.col("words"))).alias("at", "run"))
     hits = runs.join(F.broadcast(notice_runs(docs.sparkSession, notices)), "run")
-    diagonals = hits.groupBy("doc_id", "label", "notice", "size", (F.col("at") - F.col("notice_at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")
-    )
-    own = Window.partitionBy("doc_id", "notice").orderBy("diagonal", "low")
+    hits = hits.withColumn("diagonal", F.col("at") - F.col("notice_at"))
+    own = Window.partitionBy("doc_id", "notice").orderBy("diagonal", "at")
     apart = F.col("diagonal") - F.lag("diagonal").over(own) > NEAR
-    spans = (
-        diagonals.withColumn("new", F.coalesce(apart.cast("int"), F.lit(1)))
+    placed = (
+        hits.withColumn("new", F.coalesce(apart.cast("int"), F.lit(1)))
         .withColumn("span", F.sum("new").over(own))
+        .select("doc_id", "label", "notice", "size", "span", "at")
+    )
+    # A run covers RUN words, less those that the next run covers too.
+    following = F.lead("at").over(Window.partitionBy("doc_id", "notice", "span").orderBy("at"))
+    covered = F.least(F.lit(RUN), F.coalesce(following - F.col("at"), F.lit(RUN)))
+    spans = (
+        placed.withColumn("covered", covered)
         .groupBy("doc_id", "label", "notice", "size", "span")
         .agg(
-            (F.sum("votes") + (RUN - 1) * F.count("*")).alias("matching"),
-            F.min("low").alias("first_word"),
-            (F.max("high") + RUN - 1).alias("last_word"),
+            F.sum("covered").alias("matching"),
+            F.min("at").alias("first_word"),
+            (F.max("at") + RUN - 1).alias("last_word"),
         )
     )
     length = F.col("last_word") - F.col("first_word") + 1
-    score = F.least(F.lit(1.0), F.col("matching") / length)
+    score = F.col("matching") / length
     enough = (F.col("matching") >= agreement * F.col("size")) | (F.col("matching") >= long_enough)
     return spans.where(enough & (score >= agreement)).select("doc_id", "label", "first_word", "last_word", score.alias("score"))
 

@@ -37,5 +37,16 @@ def test_notices_are_found_with_a_changed_and_an_added_word(spark):
         assert label not in found[2].labels.split(",")
 
 
+def test_notices_are_found_with_several_replaced_words(spark):
+    """Each replaced word costs itself and at most the few words that are left without a matching run."""
+    long = [(label, n.split()) for label, notices in NOTICES.items() for n in notices if len(n.split()) >= 40]
+    assert long
+    texts = [" ".join("changed" if i % 10 == 9 else word for i, word in enumerate(words)) for _, words in long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = licences.notice_spans(docs).collect()
+    for i, (label, _) in enumerate(long):
+        assert any(row.doc_id == i and row.label == label and 0.8 < row.score < 0.95 for row in spans)
+
+
 def test_empty_table(spark):
     assert report(spark, []) == {}
