@@ -22,6 +22,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``place``, counted from 0 in this order.
+
+    The rows are sorted over all tasks and counted in each; only these counts come together.
+    """
+    inside = F.monotonically_increasing_id()
+    placed = df.orderBy(*order).withColumn("part", F.shiftright(inside, 33)).withColumn("place", inside.bitwiseAND(F.lit((1 << 33) - 1)))
+    placed = written(placed, "numbered")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("part").agg(F.count("*").alias("n"))
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return placed.join(F.broadcast(offsets), "part").withColumn("place", F.col("place") + F.col("offset")).drop("part", "offset")
+
+
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every id points at one id only, which itself points at none."""
     roles = edges.select(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import byte_tokens, language, licences, lines, nearest, packing, quality, shingle_join, toxicity, urls
+from kerbside.llm import (
+    byte_tokens, filter_audit, language, licences, lines, mixing, nearest, packing, quality, shingle_join, spelling, toxicity, urls,
+)
 from kerbside.sources.tables import read_table
 
 
@@ -71,3 +73,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return urls.judge_urls(read_table(spark, folder, "pages"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix that gives every source its share."""
+    plan = mixing.mixing_plan(read_table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents, in every order of the filters."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent words of all documents, grouped by spelling."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
