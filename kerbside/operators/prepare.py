@@ -22,16 +22,22 @@ from kerbside.schema import AMOUNT, CLEANED, LAKE_COLUMNS, PARTS
 
 #: Dimension tables with at most this many rows are broadcast to the join.
 DIMENSION_BROADCAST_MAX_ROWS = 200_000
+#: And with at most this many bytes: descriptions can be long.
+DIMENSION_BROADCAST_MAX_BYTES = 64 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def sized_broadcast(
+    df: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS, max_bytes: int = DIMENSION_BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The check reads at most ``max_rows + 1`` rows. Larger sides are left to
     Spark's own join selection (a shuffled join).
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * len(df.columns)).cast("long"))
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if size.rows <= max_rows and size.bytes <= max_bytes else df
 
 
 def star_join(

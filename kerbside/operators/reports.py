@@ -53,15 +53,14 @@ def truck_revenue(sales: DataFrame) -> DataFrame:
     return _named(sales, "truck_name").groupBy("truck_name").agg(revenue().alias("revenue"))
 
 
-def ranked_by_revenue(per_truck: DataFrame) -> DataFrame:
-    """Add ``rank``: revenue descending, then name ascending, 1 to n without gaps."""
-    order = Window.orderBy(F.desc("revenue"), F.asc("truck_name"))
-    return per_truck.withColumn("rank", F.row_number().over(order))
+def ranked(totals: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add ``rank``: amount descending, then name ascending, 1 to n without gaps."""
+    return totals.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(amount), F.asc(name))))
 
 
 def revenue_by_truck(sales: DataFrame) -> DataFrame:
     """Total revenue per truck name with its rank, highest first."""
-    return ranked_by_revenue(truck_revenue(sales))
+    return ranked(truck_revenue(sales), "revenue", "truck_name")
 
 
 def avg_transaction_by_truck(sales: DataFrame) -> DataFrame:
@@ -122,9 +121,11 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     ``total_revenue`` and ``transactions`` count every row; the truck figures
     consider named trucks only and are null when no row has a name.
     """
-    per_truck = sales.groupBy("truck_name").agg(
-        revenue().alias("revenue"), F.count(F.lit(1)).alias("n")
-    )
+    return headline_figures(sales.groupBy("truck_name").agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("n")))
+
+
+def headline_figures(per_truck: DataFrame) -> DataFrame:
+    """The headline row from revenue and rows (n) per truck name, the null name included."""
     named = F.col("truck_name").isNotNull()
     ranking = F.struct((-F.col("revenue")).alias("neg"), F.col("truck_name").alias("name"))
     summary = per_truck.agg(
@@ -159,6 +160,13 @@ def payment_method_share(sales: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", 100.0 * F.col("count") / all_rows)
 
 
+def truck_payment_mix(sales: DataFrame) -> DataFrame:
+    """Each payment method's rows and percentage of the rows of its truck name, unrounded."""
+    counts = _named(sales, "truck_name").groupBy("truck_name", "payment_method").agg(F.count(F.lit(1)).alias("count"))
+    truck_rows = F.sum("count").over(Window.partitionBy("truck_name"))
+    return counts.withColumn("share_pct", 100.0 * F.col("count") / truck_rows)
+
+
 def distinct_payment_methods(sales: DataFrame) -> DataFrame:
     """The distinct non-null payment methods."""
     return _named(sales, "payment_method").select("payment_method").distinct()
@@ -284,13 +292,6 @@ def transactions_by_rating(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- time
 
 
-def daily_totals(sales: DataFrame) -> DataFrame:
-    """Revenue and row count per calendar date: the base of the time reports."""
-    return sales.groupBy(sale_date("at").alias("date")).agg(
-        revenue().alias("revenue"), F.count(F.lit(1)).alias("transactions")
-    )
-
-
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per calendar date with rows; gaps are not filled."""
     return sales.groupBy(sale_date("at").alias("date")).agg(revenue().alias("revenue"))
@@ -375,7 +376,10 @@ def average_daily_revenue(sales: DataFrame) -> DataFrame:
 
 def daily_revenue_change(sales: DataFrame) -> DataFrame:
     """Each date's revenue against the previous date with rows: change and percent."""
-    daily = daily_revenue(sales)
+    return _with_change(daily_revenue(sales))
+
+
+def _with_change(daily: DataFrame) -> DataFrame:
     order = Window.orderBy("date")
     with_prev = daily.withColumns(
         {
@@ -397,6 +401,45 @@ def daily_revenue_change(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_drop_breakdown(sales: DataFrame) -> DataFrame:
+    """What each truck name added to the largest day-over-day fall in revenue.
+
+    Compares the date with the lowest change (the first of equals) with the date before it,
+    for every truck name with rows on either; rows without a name form one group.
+    ``share_pct`` is a truck's part of the fall, negative if it earned more. No rows if
+    revenue never fell. The sales are read once, into totals per truck and date.
+    """
+    totals = sales.groupBy("truck_name", sale_date("at").alias("date")).agg(
+        revenue().alias("revenue"), F.count(F.lit(1)).alias("transactions")
+    )
+    daily = totals.groupBy("date").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+    fall = _with_change(daily).where("change < 0").orderBy("change", "date").limit(1)
+    fall = fall.select(F.col("date").alias("day"), "previous_date", F.col("change").alias("fall"))
+    both = totals.join(F.broadcast(fall), F.col("date").isin(F.col("day"), F.col("previous_date")))
+
+    def on(date: str, amount: str) -> Column:
+        return F.sum(F.when(F.col("date") == F.col(date), F.col(amount)).otherwise(0))
+
+    compared = both.groupBy("truck_name", "day", "previous_date", "fall").agg(
+        on("day", "revenue").cast(REVENUE).alias("revenue"),
+        on("previous_date", "revenue").cast(REVENUE).alias("previous_revenue"),
+        on("day", "transactions").alias("transactions"),
+        on("previous_date", "transactions").alias("previous_transactions"),
+    )
+    change = (F.col("revenue") - F.col("previous_revenue")).cast(T.DecimalType(29, 2))
+    return compared.select(
+        "truck_name",
+        F.col("day").alias("date"),
+        "previous_date",
+        "revenue",
+        "previous_revenue",
+        "transactions",
+        "previous_transactions",
+        change.alias("change"),
+        (100.0 * change.cast("double") / F.col("fall").cast("double")).alias("share_pct"),
+    )
+
+
 def truck_daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and row count per truck name and calendar date."""
     return (
@@ -443,6 +486,22 @@ def partition_row_counts(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def conflicting_sale_versions(sales: DataFrame) -> DataFrame:
+    """Sale ids stored or sent with differing contents, to be settled before one version is dropped.
+
+    Two rows of an id are the same version if truck, payment method, total and time are
+    equal; null equals null only. Exact repeats add to ``rows`` and to nothing else.
+    """
+    versions = sales.groupBy("transaction_id", "truck_id", "payment_method_id", "total", "at").agg(F.count(F.lit(1)).alias("n"))
+    per_sale = versions.groupBy("transaction_id").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("total").alias("min_total"),
+        F.max("total").alias("max_total"),
+    )
+    return per_sale.where("versions > 1")
+
+
 # ---------------------------------------------------------------- added views
 
 

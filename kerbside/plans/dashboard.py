@@ -1,56 +1,37 @@
 """The sales dashboard's data: five headline figures and six chart tables.
 
-The lake is read once, projected to the columns the reports use and kept in
-memory (spilling to disk) while the reports run, then released; a refresh after
-an append simply calls :func:`dashboard_refresh` again.
+All of it comes from the hourly sales summary, which is small. Pass the stored summary
+(``kerbside.plans.summary.sales_summary``) so that a refresh reads no sales at all, or let
+:func:`dashboard_refresh` count the lake's rows once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators import reports
+from kerbside.functions.calendar import sale_date
+from kerbside.operators.reports import headline_figures, ranked
+from kerbside.plans.summary import summarise_sales
+from kerbside.schema import REVENUE
 
-#: Columns the dashboard's reports read.
-DASHBOARD_COLUMNS = ["transaction_id", "total", "at", "truck_name", "fsa_rating", "payment_method"]
 
-#: The charts and the report behind each.
-CHARTS = {
-    "revenue_by_truck": reports.revenue_by_truck,
-    "avg_transaction_by_truck": reports.avg_transaction_by_truck,
-    "sales_over_time": reports.sales_over_time,
-    "payment_method_counts": reports.payment_method_counts,
-    "hourly_revenue": reports.hourly_revenue,
-    "rating_performance": reports.rating_performance,
-}
+def _revenue() -> Column:
+    return F.sum("revenue").cast(REVENUE).alias("revenue")
 
 
-def dashboard_frames(lake: DataFrame) -> dict[str, DataFrame]:
-    """The headline row and the six chart tables, over one cached read of the lake.
-
-    The caller materialises them (for example with ``collect`` on these small
-    results) and then calls ``unpersist`` on the returned ``"_base"`` frame.
-    """
-    base = lake.select(*DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    frames = {"headlines": reports.kpi_summary(base)}
-    frames.update({name: fn(base) for name, fn in CHARTS.items()})
-    frames["_base"] = base
-    return frames
+def _mean() -> Column:
+    """Mean amount of the priced sales, null if there are none."""
+    return F.try_divide(F.sum("revenue").cast("double"), F.sum("priced").cast("double")).alias("mean")
 
 
-def dashboard_refresh(lake: DataFrame) -> DataFrame:
+def dashboard_from_summary(summary: DataFrame) -> DataFrame:
     """All dashboard figures as one tidy table: (panel, label, series, value, text).
 
     ``panel`` names the headline block or chart, ``label`` the bar, point or
     figure, ``series`` a second key where the chart has one, ``value`` the
-    number and ``text`` a name-valued figure. The lake is scanned once: the
-    projected rows are cached for the duration of the refresh; when a
-    checkpoint folder is set the result is materialised there and the cache is
-    released, otherwise the cached rows stay until the session ends.
+    number and ``text`` a name-valued figure.
     """
-    frames = dashboard_frames(lake)
     s = F.col
 
     def tidy(df: DataFrame, panel: str, label, series, value, text=None) -> DataFrame:
@@ -62,33 +43,38 @@ def dashboard_refresh(lake: DataFrame) -> DataFrame:
             (text if text is not None else F.lit(None)).cast("string").alias("text"),
         )
 
-    head = frames["headlines"]
+    def per(key: str, *amounts: Column) -> DataFrame:
+        return summary.where(s(key).isNotNull()).groupBy(key).agg(*amounts)
+
+    head = headline_figures(summary.groupBy("truck_name").agg(_revenue(), F.sum("transactions").alias("n")))
+    ratings = per("fsa_rating", _mean(), F.sum("priced").alias("priced"))
+    date = sale_date("hour_start").alias("date")
+    trucks = ranked(per("truck_name", _revenue()), "revenue", "truck_name")
+    methods = ranked(per("payment_method", F.sum("transactions").alias("count")), "count", "payment_method")
     parts = [
         tidy(head, "headlines", F.lit("total_revenue"), None, s("total_revenue")),
         tidy(head, "headlines", F.lit("transactions"), None, s("transactions")),
         tidy(head, "headlines", F.lit("top_truck"), None, None, s("top_truck")),
         tidy(head, "headlines", F.lit("top_truck_revenue"), None, s("top_truck_revenue")),
         tidy(head, "headlines", F.lit("lowest_truck"), None, None, s("lowest_truck")),
-        tidy(frames["revenue_by_truck"], "revenue_by_truck", s("truck_name"), s("rank"), s("revenue")),
-        tidy(frames["avg_transaction_by_truck"], "avg_transaction_by_truck", s("truck_name"), None, s("avg_total")),
+        tidy(trucks, "revenue_by_truck", s("truck_name"), s("rank"), s("revenue")),
+        tidy(per("truck_name", _mean()), "avg_transaction_by_truck", s("truck_name"), None, s("mean")),
         tidy(
-            frames["sales_over_time"],
-            "sales_over_time",
-            s("date"),
-            F.when(s("is_total"), F.lit("total")).otherwise(s("payment_method")),
-            s("revenue"),
+            summary.where("payment_method IS NOT NULL").groupBy(date, "payment_method").agg(_revenue()),
+            "sales_over_time", s("date"), s("payment_method"), s("revenue"),
         ),
-        tidy(frames["payment_method_counts"], "payment_method_counts", s("payment_method"), s("rank"), s("count")),
-        tidy(frames["hourly_revenue"], "hourly_revenue", s("hour"), None, s("revenue")),
-        tidy(frames["rating_performance"], "rating_avg_revenue", s("fsa_rating"), None, s("avg_revenue")),
-        tidy(frames["rating_performance"], "rating_order_count", s("fsa_rating"), None, s("order_count")),
+        tidy(summary.groupBy(date).agg(_revenue()), "sales_over_time", s("date"), F.lit("total"), s("revenue")),
+        tidy(methods, "payment_method_counts", s("payment_method"), s("rank"), s("count")),
+        tidy(summary.groupBy(F.hour("hour_start").alias("hour")).agg(_revenue()), "hourly_revenue", s("hour"), None, s("revenue")),
+        tidy(ratings, "rating_avg_revenue", s("fsa_rating"), None, s("mean")),
+        tidy(ratings, "rating_order_count", s("fsa_rating"), None, s("priced")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    # With a shared checkpoint folder, materialise the small result there and
-    # release the cached lake rows, so nothing stays cached between refreshes.
-    if lake.sparkSession.sparkContext.getCheckpointDir():
-        out = out.checkpoint(eager=True)
-        frames["_base"].unpersist()
     return out
+
+
+def dashboard_refresh(lake: DataFrame) -> DataFrame:
+    """The dashboard of these sales. They are read once; only their summary is checkpointed."""
+    return dashboard_from_summary(summarise_sales(lake).checkpoint(eager=True))

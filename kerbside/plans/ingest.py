@@ -26,7 +26,7 @@ from kerbside.operators.prepare import (
 )
 from kerbside.operators.landed import clean_landed, landed_rejects
 from kerbside.schema import CLEANED_LANDED, JOINED
-from kerbside.sources.csv import read_staging_csv, staging_run_folder, write_staging_csv
+from kerbside.sources.csv import stage_csv, staging_run_folder
 from kerbside.sources.lake import (
     append_to_lake,
     read_lake,
@@ -129,23 +129,18 @@ def extract_to_staging(
     watermark = lake_watermark(lake)
     sales = rows_after_watermark(star.sales, watermark).where(F.col("at").isNotNull())
     joined = star_join(sales, star.trucks, star.methods).select(*JOINED.fieldNames())
-    folder = staging_run_folder(staging_root)
-    written = write_staging_csv(joined, folder)
-    if not written:
-        return spark.createDataFrame([], JOINED)
-    return read_staging_csv(spark, folder, JOINED)
+    return stage_csv(joined, staging_run_folder(staging_root), JOINED)
 
 
 def clean_landed_extract(spark: SparkSession, lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Clean landed extract lines into a new run folder under ``out_root``: the
     cleaned rows as one headered CSV in ``cleaned`` (the current cleaned file)
     and, beside it in ``quarantine``, the lines cleaning drops or repairs with
-    their reasons. Returns both, read back.
+    their reasons. Returns both, read back; either may be empty.
     """
     root = staging_run_folder(out_root)
-    write_staging_csv(clean_landed(lines), f"{root}/cleaned")
+    cleaned = stage_csv(clean_landed(lines), f"{root}/cleaned", CLEANED_LANDED)
     rejects = landed_rejects(lines)
     rejects.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    cleaned = read_staging_csv(spark, f"{root}/cleaned", CLEANED_LANDED)
     return cleaned, spark.read.schema(rejects.schema).parquet(f"{root}/quarantine")
 

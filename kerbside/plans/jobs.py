@@ -3,7 +3,8 @@
 A table folder holds one Parquet dataset per table (``truck_transactions``,
 ``trucks``, ``payment_methods``, ``landed_rows``, ``lake_files`` and
 ``lake_transactions``, the stored lake rows). Every job here has the signature
-``(spark, folder) -> DataFrame`` and leaves all work to Spark; none writes.
+``(spark, folder) -> DataFrame`` and leaves all work to Spark. Nothing in the folder
+is changed; jobs that write do so under the shared checkpoint folder.
 Each pins the session settings the library relies on (UTC, adaptive execution).
 """
 
@@ -23,6 +24,7 @@ from kerbside.functions.parsing import (
 )
 from kerbside.operators import lake_admin, reports
 from kerbside.operators.landed import clean_landed, landed_rejects
+from kerbside.operators.landed import landed_file_audit as audit_landed_files
 from kerbside.operators.landed import landing_delay_profile as landing_delays
 from kerbside.operators.prepare import (
     clean_transactions as clean,
@@ -31,9 +33,11 @@ from kerbside.operators.prepare import (
     rows_after_watermark as after_watermark,
     star_join as join_star,
 )
+from kerbside.operators.unmatched import unmatched_sales_report as report_unmatched
 from kerbside.plans import dashboard, maintenance
+from kerbside.plans.cutover import complete_migration
 from kerbside.plans.ingest import cleaned_sales
-from kerbside.session import apply_session_conf
+from kerbside.session import apply_session_conf, work_folder
 from kerbside.sources.star import SalesStar
 from kerbside.sources.tables import read_table
 
@@ -106,6 +110,10 @@ def payment_method_share(spark, folder):
     return reports.payment_method_share(stored(spark, folder))
 
 
+def truck_payment_mix(spark, folder):
+    return reports.truck_payment_mix(stored(spark, folder))
+
+
 def distinct_payment_methods(spark, folder):
     return reports.distinct_payment_methods(stored(spark, folder))
 
@@ -170,6 +178,10 @@ def daily_revenue_change(spark, folder):
     return reports.daily_revenue_change(stored(spark, folder))
 
 
+def revenue_drop_breakdown(spark, folder):
+    return reports.revenue_drop_breakdown(stored(spark, folder))
+
+
 def truck_daily_revenue(spark, folder):
     return reports.truck_daily_revenue(stored(spark, folder))
 
@@ -271,6 +283,10 @@ def rejected_landed(spark, folder):
     return landed_rejects(_landed(spark, folder))
 
 
+def landed_file_audit(spark, folder):
+    return audit_landed_files(_landed(spark, folder), stored(spark, folder))
+
+
 def merge_deduplicate(spark, folder):
     return maintenance.merge_deduplicate(clean_landed(_landed(spark, folder)), stored(spark, folder))
 
@@ -302,6 +318,21 @@ def missed_late_rows(spark, folder):
     return maintenance.missed_late_rows(cleaned_sales(star(spark, folder)), stored(spark, folder))
 
 
+def migration_cutover(spark, folder):
+    """The lake completed from the source, written to a new folder with its quarantine beside it."""
+    root = work_folder(spark, "cutover")
+    return complete_migration(spark, star(spark, folder), stored(spark, folder), f"{root}/lake", f"{root}/quarantine")
+
+
+def unmatched_sales_report(spark, folder):
+    s = star(spark, folder)
+    return report_unmatched(s.sales, s.trucks, s.methods)
+
+
+def conflicting_sale_versions(spark, folder):
+    return reports.conflicting_sale_versions(cleaned_sales(star(spark, folder)))
+
+
 def migration_reconciliation(spark, folder):
     return maintenance.migration_reconciliation(cleaned_sales(star(spark, folder)), stored(spark, folder))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import hour_start, sale_date
 from kerbside.operators.dedupe import (
+    BATCH_IDS_BROADCAST_MAX_ROWS,
     drop_stored_keys,
     keep_one_per_key,
     landed_preference,
@@ -25,9 +26,26 @@ def merge_deduplicate(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     Of several batch rows for an id, the earliest ``at`` wins, then the lowest
     total (nulls last), the earliest arrival, file name and line. Ids the store
-    already holds are dropped: the stored row always wins.
+    already holds are dropped: the stored row always wins. The reduced batch is
+    checkpointed, as it is looked at several times to narrow down the stored ids.
     """
-    return drop_stored_keys(keep_one_per_key(batch, "transaction_id", landed_preference()), stored)
+    reduced = keep_one_per_key(batch, "transaction_id", landed_preference()).checkpoint(eager=True)
+    return drop_stored_keys(reduced, stored)
+
+
+def each_id_once(lake: DataFrame, broadcast_max_rows: int = BATCH_IDS_BROADCAST_MAX_ROWS) -> DataFrame:
+    """The stored rows with one row per transaction id, chosen like a load chooses.
+
+    Only ids are compared to find those that repeat. If these are few enough to broadcast,
+    all other rows stay where they are; else all rows are grouped by id.
+    """
+    counts = lake.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = counts.where("n > 1").select("transaction_id").checkpoint(eager=True)
+    if repeated.limit(broadcast_max_rows + 1).count() > broadcast_max_rows:
+        return keep_one_per_key(lake, "transaction_id", sale_preference())
+    copies = lake.join(F.broadcast(repeated), "transaction_id", "left_semi").select(*lake.columns)
+    others = lake.join(F.broadcast(repeated), "transaction_id", "left_anti").select(*lake.columns)
+    return others.unionByName(keep_one_per_key(copies, "transaction_id", sale_preference()))
 
 
 def repair_duplicates(spark: SparkSession, lake: DataFrame, repaired_root: str) -> DataFrame:
@@ -38,7 +56,7 @@ def repair_duplicates(spark: SparkSession, lake: DataFrame, repaired_root: str)
     goes to a new root, so readers of the live lake never see a partition
     half-repaired; switch readers to ``repaired_root`` once it is written.
     """
-    repaired = keep_one_per_key(lake.select(*LAKE_COLUMNS, *PARTS), "transaction_id", sale_preference())
+    repaired = each_id_once(lake.select(*LAKE_COLUMNS, *PARTS))
     write_partitioned(repaired, repaired_root, "errorifexists")
     return read_lake(spark, repaired_root)
 
