@@ -20,7 +20,10 @@ from kerbside.llm.groups import groups_by_shared_keys, written
 from kerbside.llm.shingles import mix, shingle_sets
 
 #: Entries of the table that estimates how many documents hold a shingle. One byte each is broadcast.
-COUNT_BITS = 22
+COUNT_BITS = 24
+
+#: Steps of a frequency level for each doubling of the frequency.
+LEVEL_STEPS = 8
 
 #: 64-bit words of a set's parity sketch, which rules out most unequal sets of under 800 shingles.
 PARITY_WORDS = 8
@@ -60,7 +63,7 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), width))
             met = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-            counts += np.bincount((met >> np.uint64(64 - COUNT_BITS)).view(np.int64), minlength=len(counts)).astype("u4")
+            np.add.at(counts, (met >> np.uint64(64 - COUNT_BITS)).view(np.int64), 1)
             ids = [_set_id(s) if len(s) else None for s in sets]
             sizes = [len(s) for s in sets]
             none = pa.nulls(len(sets))
@@ -81,8 +84,13 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _level(count: np.ndarray | float) -> np.ndarray:
+    """The frequency level of a count, at most 255."""
+    return np.minimum(np.round(LEVEL_STEPS * np.log2(np.asarray(count) + 1)), 255)
+
+
 def _frequency_table(summaries: DataFrame) -> tuple[np.ndarray, float]:
-    """log2 of the documents per table entry (one byte each), and the mean count of an entry."""
+    """The frequency level of each table entry (one byte each), and the mean count of an entry."""
 
     def run(batches):
         totals: dict[int, np.ndarray] = {}
@@ -91,7 +99,7 @@ def _frequency_table(summaries: DataFrame) -> tuple[np.ndarray, float]:
                 part = np.frombuffer(packed, "u1" if len(packed) == _BLOCK else "<u4")
                 totals[block] = totals.get(block, 0) + part.astype(np.int64)
         if totals:
-            levels = [np.ceil(np.log2(total + 1)).astype("u1").tobytes() for total in totals.values()]
+            levels = [_level(total).astype("u1").tobytes() for total in totals.values()]
             sums = [int(total.sum()) for total in totals.values()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*totals], pa.int32()), pa.array(levels, pa.binary()), pa.array(sums, pa.int64())],
@@ -153,7 +161,8 @@ def prefix_keys(shingles: np.ndarray, level: np.ndarray, frequent: int, percent:
 def _postings(docs: DataFrame, table: np.ndarray, mean: float, width: int, percent: int) -> DataFrame:
     """Rows (key, id): the prefix keys of every distinct set, once per task that holds it."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    frequent = int(np.ceil(np.log2(4 * mean + 16)))
+    # Other shingles share the entry. What they add varies little around the mean, so it hides few frequent ones.
+    frequent = int(_level(mean + 4 * mean**0.5 + 16))
 
     def run(batches):
         levels, seen = shared.value, set()
