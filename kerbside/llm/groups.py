@@ -66,6 +66,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
+#: With how many members of a key's largest group the ids outside it are compared before they are with all.
+PIVOTS = 2
+
+
+def _open_members(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of keys whose ids lie in several groups, with ``component`` and the key's ``largest`` one."""
+    members = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = (
+        members.groupBy("key", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+        .select("key", "largest")
+    )
+    return written(members.join(mixed, "key"), "open-keys")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links between them."""
+    links = written(links.select("a", "b"), "further-links")
+    if links.isEmpty():
+        return found
+    joined = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return written(connected_components(joined.unionByName(links)), "groups")
+
+
 def groups_by_shared_keys(
     postings: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
@@ -82,40 +109,40 @@ def groups_by_shared_keys(
 
     Comparing all ids under a key with each other would grow with the square of a
     group of copies. So the ids under a key are first compared with the smallest
-    one alone, which joins most copies to one group. Only ids still in different
-    groups are then compared with each other: no link between groups is missed, and
-    pairs inside a group could not change it.
+    one alone, then those still apart with a few other members of the largest group,
+    which joins most copies to one group. Only ids still in different groups are then
+    compared with each other: no link between groups is missed, and pairs inside a
+    group could not change it. Keys that the same ids share count as one.
     """
-    ordered = Window.partitionBy("key").orderBy("id")
+    by_key = Window.partitionBy("key")
+    ordered = by_key.orderBy("id")
     sketch = ["sketch"] if "sketch" in postings.columns else []
     near_first = plausible(F.col("sketch"), F.first("sketch").over(ordered)) if sketch else F.lit(True)
+    mixed_id = F.xxhash64("id")
+    same_ids = F.xxhash64(
+        F.sum(F.shiftrightunsigned(mixed_id, 32)).over(by_key), F.sum(mixed_id.bitwiseAND(F.lit((1 << 32) - 1))).over(by_key)
+    )
     shared = (
         postings.withColumn("first_id", F.first("id").over(ordered))
         .withColumn("next_id", F.lead("id").over(ordered))
         .withColumn("near_first", near_first)
         .where("id <> first_id or next_id <> id")
-        .select("key", "id", "first_id", "near_first", *sketch)
+        .select(same_ids.alias("key"), "id", "first_id", "near_first", *sketch)
     )
     shared = written(shared, "shared-keys")
     pairs = shared.where("id <> first_id and near_first").select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(verify(pairs), "direct-links")
-    found = written(connected_components(links), "groups")
-
-    members = (
-        shared.drop("near_first")
-        .distinct()
-        .join(found, "id", "left")
-        .select("key", "id", "first_id", *sketch, F.coalesce("component", "id").alias("component"))
-    )
-    mixed = (
-        members.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
-        .select("key", "largest")
-    )
-    open_members = written(members.join(mixed, "key"), "open-keys")
+    found = written(connected_components(written(verify(pairs), "direct-links")), "groups")
+    shared = written(shared.drop("near_first").distinct(), "shared-keys")
+
+    for pivot in range(PIVOTS):
+        apart = _open_members(shared, found)
+        chosen = F.min_by("id", F.xxhash64("id", F.lit(pivot)))
+        pivots = apart.where("component = largest").groupBy("key").agg(chosen.alias("pivot"))
+        rest = apart.where("component <> largest").join(pivots, "key")
+        pairs = rest.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+        found = _joined(found, verify(pairs))
+
+    open_members = _open_members(shared, found)
     if sketches is not None:
         open_members = open_members.join(sketches, "id")
     one, other = open_members.where("component <> largest").alias("one"), open_members.alias("other")
@@ -126,8 +153,4 @@ def groups_by_shared_keys(
     if plausible:
         apart = apart.where(plausible(F.col("one.sketch"), F.col("other.sketch")))
     rest = apart.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
-    more = written(verify(rest), "further-links")
-    if more.isEmpty():
-        return found
-    joined = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return connected_components(joined.unionByName(more.select("a", "b")))
+    return _joined(found, verify(rest))

@@ -261,9 +261,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     sketches = distinct.select(F.col("set_id").alias("id"), sketch.alias("sketch"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        size = lambda c: distinct.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"size_{c}"))
-        near = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-        pairs = written(pairs.join(size("a"), "a").join(size("b"), "b").where(near).select("a", "b"), "candidates")
+        sketched = lambda c: sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
+        near = _may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent)
+        pairs = written(pairs.join(sketched("a"), "a").join(sketched("b"), "b").where(near).select("a", "b"), "candidates")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         wanted = _id_filter(distinct.join(ids, "set_id", "left_semi").select("doc_id"))
         sets = _sets(docs, wanted, width)
