@@ -8,7 +8,6 @@ trained in numpy, by backpropagation through time, in well under a minute.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +27,6 @@ SAMPLE = 4_000
 #: Stretches taken in one step: what bounds a task's memory.
 LANES = 4096
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights by name, and the languages that the outputs stand for."""
@@ -153,7 +149,7 @@ def fit_languages(docs: DataFrame, lang: str = "lang", sample: int = SAMPLE) ->
     names = rows.column("lang").to_pylist()
     languages = tuple(sorted(set(names)))
     stretches = np.frombuffer(b"".join(rows.column("data").to_pylist()), np.uint8).reshape(-1, STRETCH)
-    order = np.lexsort([*stretches.T[:8], [languages.index(name) for name in names]])  # as rows come in any order
+    order = np.lexsort([*stretches.T, [languages.index(name) for name in names]])  # as rows come in any order
     return train(stretches[order], np.asarray([languages.index(name) for name in names], np.int64)[order], languages)
 
 
@@ -186,7 +182,7 @@ def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
                 texts = batch.column(1).to_pylist()
-                read = [k for k, text in enumerate(texts) if text and _LETTER.search(text)] if model.languages else []
+                read = [k for k, text in enumerate(texts) if text and any(map(str.isalpha, text))] if model.languages else []
                 names, scores = ["und"] * len(texts), np.zeros(len(texts))
                 if read:
                     found = _document_scores(model, [texts[k].encode() for k in read])

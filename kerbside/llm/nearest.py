@@ -109,22 +109,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, probed
     centres = _centres(sample, lists)
     probes = max(1, int(np.ceil(probed * lists)))
 
-    def listed(count: int, names: list[str]):
+    def listed(near, names: list[str]):
         def run(batches):
             for batch in batches:
                 if batch.num_rows:
-                    near = _by_distance(_matrix(batch.column("vector"), size), centres, count)
-                    yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(near.tolist(), pa.list_(pa.int64()))], [*names, "lists"])
+                    lists = pa.array(near(_matrix(batch.column("vector"), size)), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), lists], [*names, "lists"])
 
         return run
 
-    placed = distinct.mapInArrow(listed(1, ["id", "vector", "copies"]), "id long, vector array<double>, copies array<long>, lists array<long>")
+    def probed_lists(vectors: np.ndarray) -> list[np.ndarray]:
+        """The nearest lists of each query: ``probes`` of them, and more until they hold enough vectors."""
+        order = np.argsort((centres**2).sum(1) - 2 * vectors @ centres.T, axis=1)
+        enough = (np.cumsum(held[order], axis=1) <= neighbours).sum(1) + 1
+        return [lists[:count] for lists, count in zip(order, np.maximum(probes, enough))]
+
+    own_list = lambda vectors: _by_distance(vectors, centres, 1).tolist()
+    placed = distinct.mapInArrow(listed(own_list, ["id", "vector", "copies"]), "id long, vector array<double>, copies array<long>, lists array<long>")
     placed = written(placed.withColumn("list", F.col("lists")[0]).drop("lists"), "listed-vectors")
-    blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row per centre
+    blocks = placed.groupBy("list").agg(F.count("*").alias("held"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    held = np.zeros(lists, np.int64)
+    for row in blocks.collect():  # a row per centre
+        held[row.list] = row.held
     cells = placed.join(F.broadcast(blocks), "list").select(
         (F.col("list") * _CELL + F.pmod(F.xxhash64("id"), "blocks")).alias("cell"), "id", "vector", "copies"
     )
-    looking = asked.dropDuplicates(["query"]).select("query", "vector").mapInArrow(listed(probes, ["query", "vector"]), "query long, vector array<double>, lists array<long>")
+    looking = asked.dropDuplicates(["query"]).select("query", "vector").mapInArrow(listed(probed_lists, ["query", "vector"]), "query long, vector array<double>, lists array<long>")
     looking = looking.select("query", "vector", F.explode("lists").alias("list")).join(F.broadcast(blocks), "list").select(
         "query", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "list"
     )

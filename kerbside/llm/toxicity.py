@@ -89,7 +89,7 @@ def fit_chain(
     conditions in ``categories`` name. Rows for which a condition is null are left out. Without labels,
     or for a category that none or all belong to, the model is a constant.
     """
-    known = labels.select("doc_id", *(F.expr(condition).alias(name) for name, condition in categories.items()))
+    known = labels.select(F.col("doc_id").cast("long"), *(F.expr(condition).alias(name) for name, condition in categories.items()))
     known = known.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def run(batches):
@@ -98,11 +98,13 @@ def fit_chain(
             for found, bounds in hashed_words(batch.column("text"), NO_LETTERS):
                 own += [np.unique(found[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.list_(pa.int64())), *(batch.column(name) for name in categories)], ["words", *categories]
+                [batch.column("doc_id"), pa.array(own, pa.list_(pa.int64())), *(batch.column(name) for name in categories)],
+                ["doc_id", "words", *categories],
             )
 
-    schema = "words array<long>, " + ", ".join(f"{name} boolean" for name in categories)
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id").drop("doc_id").mapInArrow(run, schema).toArrow()
+    schema = "doc_id long, words array<long>, " + ", ".join(f"{name} boolean" for name in categories)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(known), "doc_id")
+    rows = texts.mapInArrow(run, schema).toArrow().sort_by("doc_id")  # so that folds don't depend on the order of rows
     y = np.column_stack([rows.column(name).to_numpy().astype(np.float32) for name in categories])
     lists = rows.column("words").combine_chunks()
     lengths = np.asarray(lists.value_lengths(), np.int64) if len(rows) else np.zeros(0, np.int64)

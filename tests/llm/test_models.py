@@ -22,6 +22,9 @@ def test_chain_tells_toxic_texts_it_has_not_seen(spark):
     labels = spark.createDataFrame([(i, bad, good) for i, _, bad, good in rows[:400]] + [(401, None, 1)], "doc_id long, toxic int, quality int")
     chain = toxicity.fit_chain(docs, labels)
     assert [len(weights) for weights, _ in chain.models] == [len(chain.words) + k for k in range(3)]
+    again = toxicity.fit_chain(docs.repartition(7), labels.repartition(5))
+    for (weights, constant), (others, other) in zip(chain.models, again.models):
+        assert np.allclose(weights, others) and np.isclose(constant, other)
     found = {row.doc_id: row.is_toxic for row in toxicity.toxicity(docs, chain).collect()}
     assert np.mean([found[i] == bool(bad) for i, _, bad, _ in rows[400:]]) > 0.97
     assert toxicity.keep_clean(docs, chain).columns == docs.columns
@@ -39,9 +42,9 @@ def test_chain_without_labels_finds_nothing(spark):
 def test_languages_of_held_out_documents(spark, medium):
     docs = read_table(spark, medium, "documents")
     model = language.fit_languages(docs.where(~language.is_held_out()))
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 34 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 34 !?"), (-4, "½ ² Ⅷ ٣")], "doc_id long, text string")
     found = {row.doc_id: row for row in language.languages(docs.select("doc_id", "text").unionByName(odd), model).collect()}
-    assert [(found[i].lang_pred, found[i].score) for i in (-1, -2, -3)] == [("und", 0.0)] * 3
+    assert [(found[i].lang_pred, found[i].score) for i in (-1, -2, -3, -4)] == [("und", 0.0)] * 4
     held_out = docs.where(language.is_held_out()).where("text is not null and lang is not null")
     right = [found[row.doc_id].lang_pred == row.lang for row in held_out.select("doc_id", "lang").collect()]
     assert np.mean(right) > 0.95

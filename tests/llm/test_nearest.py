@@ -36,6 +36,15 @@ def test_most_true_neighbours_are_found_at_exact_distances(spark):
     assert [i for _, i in (found[0][k] for k in range(1, 11))] == list(range(500, 510))
 
 
+def test_lists_of_outliers_do_not_leave_a_query_short(spark):
+    """A crowd far away shares one list; the lists nearest to the query hold one vector each."""
+    rng = np.random.Generator(np.random.PCG64(5))
+    values = np.concatenate([rng.standard_normal((12, 4)) * 50, 1000 + rng.standard_normal((400, 4))])
+    vectors = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(values)], SCHEMA)
+    found = nearest(vectors, vectors.where("vec_id = 0"), neighbours=30).collect()
+    assert sorted(row["rank"] for row in found) == list(range(1, 31))
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.0, 1.0], ""), (2, [1.0, 0.0], "")], SCHEMA)
     found = nearest(few, few.where("vec_id = 0")).collect()
