@@ -458,6 +458,48 @@ def weekly_revenue_by_truck(sales: DataFrame) -> DataFrame:
     )
 
 
+def truck_rating_periods(sales: DataFrame) -> DataFrame:
+    """How each truck's daily revenue changed with its hygiene rating.
+
+    A period is a longest run of a truck's sales, by time and then rating, stored with one
+    rating; unrated rows are left out and end no period. ``daily_revenue`` is per date with
+    sales, and ``change_pct`` compares it with the truck's period before. Dates with one rating
+    are summed up before the shuffle; only dates on which a truck's rating changed are looked at
+    sale by sale, so no truck's sales come together in one task.
+    """
+    rated = sales.where("fsa_rating IS NOT NULL").select("truck_id", "fsa_rating", "at", "total", sale_date("at").alias("date"))
+    facts = [F.min("at").alias("first_at"), F.max("at").alias("last_at"), revenue().alias("revenue")]
+    dates = rated.groupBy("truck_id", "date").agg(*facts, F.min("fsa_rating").alias("fsa_rating"), F.max("fsa_rating").alias("highest"))
+    changed = dates.where("fsa_rating <> highest").select("truck_id", "date")
+    moments = rated.join(changed, ["truck_id", "date"], "left_semi").groupBy("truck_id", "date", "at", "fsa_rating").agg(
+        revenue().alias("total")
+    )
+    columns = ["truck_id", "fsa_rating", "first_at", "last_at", "revenue"]
+    within = _runs(moments, ["truck_id", "date"], "at").groupBy("truck_id", "date", "run", "fsa_rating").agg(*facts)
+    pieces = dates.where("fsa_rating = highest").select(columns).unionByName(within.select(columns))
+    periods = _runs(pieces, ["truck_id"], "first_at").groupBy("truck_id", "run", "fsa_rating").agg(
+        F.min("first_at").alias("first_sale_at"),
+        F.max("last_at").alias("last_sale_at"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+    )
+    daily = F.col("revenue").cast("double") / F.col("trading_days")
+    order = Window.partitionBy("truck_id").orderBy("run")
+    before = F.lag("daily_revenue").over(order)
+    return periods.withColumn("daily_revenue", daily).select(
+        "truck_id", "fsa_rating", "first_sale_at", "last_sale_at", "trading_days", "revenue", "daily_revenue",
+        F.lag("fsa_rating").over(order).alias("previous_rating"),
+        F.when(before != 0, 100.0 * (F.col("daily_revenue") - before) / before).alias("change_pct"),
+    )
+
+
+def _runs(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """``rows`` with ``run``, the number of rating changes before each, per ``keys`` in order of time and rating."""
+    order = Window.partitionBy(*keys).orderBy(time, "fsa_rating")
+    changes = F.coalesce(F.col("fsa_rating") != F.lag("fsa_rating").over(order), F.lit(False)).cast("int")
+    return rows.withColumn("changes", changes).withColumn("run", F.sum("changes").over(order)).drop("changes")
+
+
 # ---------------------------------------------------------------- lake health
 
 

@@ -18,17 +18,20 @@ class IncompleteMigration(RuntimeError):
     """The completed lake lacks sales that it should hold."""
 
 
-def missing_sales(star: SalesStar, lake: DataFrame) -> DataFrame:
-    """Lake rows of every loadable source sale, of any age, whose id the lake lacks; one per id.
+def loadable_once(star: SalesStar) -> DataFrame:
+    """Source sales that a load can store, one per id: of several the one that a load would take.
 
-    Of several source rows the one is taken that a load would take. It is chosen among the
-    narrow source rows, before they get their truck's texts.
+    It is chosen among the narrow source rows, before they get their truck's texts.
     """
     loadable = with_matches(star.sales, star.trucks, star.methods).where(
         "has_truck AND has_method AND at IS NOT NULL AND transaction_id IS NOT NULL"
     )
-    chosen = keep_one_per_key(loadable.select(*star.sales.columns), "transaction_id", sale_preference())
-    missing = chosen.join(lake.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    return keep_one_per_key(loadable.select(*star.sales.columns), "transaction_id", sale_preference())
+
+
+def missing_sales(star: SalesStar, lake: DataFrame) -> DataFrame:
+    """Lake rows of every loadable source sale, of any age, whose id the lake lacks; one per id."""
+    missing = loadable_once(star).join(lake.select("transaction_id").distinct(), "transaction_id", "left_anti")
     return to_lake_rows(cleaned_sales(SalesStar(missing, star.trucks, star.methods)))
 
 

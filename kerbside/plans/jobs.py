@@ -26,6 +26,7 @@ from kerbside.operators import lake_admin, reports
 from kerbside.operators.landed import clean_landed, landed_rejects
 from kerbside.operators.landed import landed_file_audit as audit_landed_files
 from kerbside.operators.landed import landing_delay_profile as landing_delays
+from kerbside.operators.landed import truck_upload_outages as upload_outages
 from kerbside.operators.prepare import (
     clean_transactions as clean,
     drop_missing_keys as drop_keyless,
@@ -37,6 +38,7 @@ from kerbside.operators.unmatched import unmatched_sales_report as report_unmatc
 from kerbside.plans import dashboard, maintenance
 from kerbside.plans.cutover import complete_migration
 from kerbside.plans.ingest import cleaned_sales
+from kerbside.plans.rebuild import rebuild_period
 from kerbside.session import apply_session_conf, work_folder
 from kerbside.sources.star import SalesStar
 from kerbside.sources.tables import read_table
@@ -50,6 +52,9 @@ SCHEDULE_FIRST_RUN = dt.datetime(2024, 1, 8, 0, 35)
 SCHEDULE_LAST_RUN = dt.datetime(2024, 4, 1, 0, 35)
 SCHEDULE_EVERY = dt.timedelta(hours=3)
 
+#: The week that :func:`lake_period_rebuild` rebuilds, its end excluded.
+REBUILT_PERIOD = dt.datetime(2024, 2, 19), dt.datetime(2024, 2, 26)
+
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lake rows of a table folder."""
@@ -146,6 +151,10 @@ def avg_revenue_by_rating(spark, folder):
     return reports.avg_revenue_by_rating(stored(spark, folder))
 
 
+def truck_rating_periods(spark, folder):
+    return reports.truck_rating_periods(stored(spark, folder))
+
+
 def transactions_by_rating(spark, folder):
     return reports.transactions_by_rating(stored(spark, folder))
 
@@ -287,6 +296,10 @@ def landed_file_audit(spark, folder):
     return audit_landed_files(_landed(spark, folder), stored(spark, folder))
 
 
+def truck_upload_outages(spark, folder):
+    return upload_outages(_landed(spark, folder), read_table(spark, folder, "trucks"))
+
+
 def merge_deduplicate(spark, folder):
     return maintenance.merge_deduplicate(clean_landed(_landed(spark, folder)), stored(spark, folder))
 
@@ -337,6 +350,15 @@ def migration_reconciliation(spark, folder):
     return maintenance.migration_reconciliation(cleaned_sales(star(spark, folder)), stored(spark, folder))
 
 
+def migration_value_check(spark, folder):
+    return maintenance.migration_value_check(cleaned_sales(star(spark, folder)), stored(spark, folder))
+
+
+def lake_period_rebuild(spark, folder):
+    """The lake with one week rebuilt from the source; only that week is written, to a new folder."""
+    return rebuild_period(spark, star(spark, folder), stored(spark, folder), *REBUILT_PERIOD, work_folder(spark, "rebuilt"))
+
+
 def scheduled_runs_replay(spark, folder):
     return maintenance.replay_schedule(
         spark, cleaned_sales(star(spark, folder)), SCHEDULE_FIRST_RUN, SCHEDULE_LAST_RUN, SCHEDULE_EVERY

@@ -78,6 +78,38 @@ def missed_late_rows(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
     return keep_one_per_key(missing, "transaction_id", sale_preference())
 
 
+#: Columns that the source and the lake must agree on, sale by sale.
+COMPARED_COLUMNS = [name for name in LAKE_COLUMNS if name != "transaction_id"]
+
+
+def migration_value_check(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per column, how many sales have other values in the lake than in the source.
+
+    Compares the distinct values, nulls included, that the rows of an id hold on either side,
+    for ids found on both (``compared_ids``). ``differing_ids`` have not quite the same values,
+    ``conflicting_ids`` have none in common. Values are compared by 64-bit hashes, so long texts
+    aren't shuffled, and only ids whose rows aren't all alike are compared column by column.
+    """
+    hashes = [F.xxhash64(F.col(name).isNull(), F.col(name)).alias(name) for name in COMPARED_COLUMNS]
+    of = lambda rows, side: rows.select("transaction_id", *hashes, F.lit(side).alias("side"))
+    versions = of(cleaned, 1).unionByName(of(lake, 2)).groupBy("transaction_id", *COMPARED_COLUMNS).agg(F.bit_or("side").alias("side"))
+    ids = versions.groupBy("transaction_id").agg(F.bit_or("side").alias("sides"), F.count(F.lit(1)).alias("versions")).where("sides = 3")
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in COMPARED_COLUMNS)))
+    unlike = versions.join(ids.where("versions > 1").select("transaction_id"), "transaction_id", "left_semi")
+    held = unlike.select("transaction_id", "side", values.alias("held")).groupBy("transaction_id", "held").agg(F.bit_or("side").alias("side"))
+    per_id = held.groupBy("transaction_id", "held.column_name").agg(F.min("side").alias("least"), F.max("side").alias("most"))
+    found = per_id.groupBy("column_name").agg(
+        F.lit(0).cast("long").alias("compared_ids"), F.count_if(F.col("least") < 3).alias("differing_ids"), F.count_if(F.col("most") < 3).alias("conflicting_ids")
+    )
+    none = F.lit(0).cast("long")
+    compared = ids.agg(F.count(F.lit(1)).alias("compared_ids")).select(
+        F.explode(F.array(*map(F.lit, COMPARED_COLUMNS))).alias("column_name"),
+        "compared_ids", none.alias("differing_ids"), none.alias("conflicting_ids"),
+    )
+    counts = [F.sum(name).alias(name) for name in ("compared_ids", "differing_ids", "conflicting_ids")]
+    return compared.unionByName(found).groupBy("column_name").agg(*counts)
+
+
 def migration_reconciliation(cleaned: DataFrame, lake: DataFrame) -> DataFrame:
     """Day-by-day comparison of source and lake up to the end of the lake's newest hour.
 

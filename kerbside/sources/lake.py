@@ -78,6 +78,15 @@ def stored_watermark(spark: SparkSession, root: str) -> dt.datetime | None:
     return files.agg(F.max(partition_start())).first()[0]
 
 
+def partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition its data files and their bytes, from the listing alone. The lake must have partitions."""
+    root = root.rstrip("/")
+    listing = spark.read.format("binaryFile").option("basePath", root).option("pathGlobFilter", "*.parquet")
+    parts = [F.col(part).cast("int").alias(part) for part in PARTS]
+    found = listing.load(f"{root}/{PARTITION_GLOB}").select(*parts, "length")
+    return found.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+
+
 def period_folders(start: dt.datetime, last: dt.datetime) -> str:
     """A folder pattern that holds every partition from ``start`` to ``last``, padded with zeros or not.
 
