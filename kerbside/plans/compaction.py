@@ -44,8 +44,10 @@ def compact_lake(spark: SparkSession, root: str, compacted_root: str, file_bytes
     sizes = files.select(*PARTS, F.ceil(F.col("bytes") / file_bytes).alias("parts"))
     part = F.pmod(F.xxhash64("transaction_id", "at", "total", "truck_id"), F.greatest("parts", F.lit(1)))
     split = lake.join(F.broadcast(sizes), PARTS).withColumn("part", part)  # a row per hour: bounded by time
+    # A fixed number of writers: adaptive execution would merge few bytes in many hours into one task.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        split.repartition(*PARTS, "part")
+        split.repartition(writers, *PARTS, "part")
         .select(*LAKE_COLUMNS, *PARTS)
         .sortWithinPartitions(*PARTS, "transaction_id")
         .write.mode("errorifexists")
