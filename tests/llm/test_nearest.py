@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from kerbside.llm.nearest import nearest
+from kerbside.llm.nearest import BLOCK, _cells, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -51,3 +51,23 @@ def test_few_or_no_vectors(spark):
     assert sorted((row["rank"], row.vec_id, round(row.score, 6)) for row in found) == [(1, 2, 0.0), (2, 1, 1.414214)]
     none = spark.createDataFrame([], SCHEMA)
     assert nearest(none, none).collect() == []
+
+
+def test_split_lists_and_groups_of_queries_change_nothing(spark, monkeypatch):
+    rng = np.random.Generator(np.random.PCG64(7))
+    values = np.concatenate([rng.standard_normal((300, 6)), 0.01 * rng.standard_normal((300, 6))])
+    rows = [(i, v.tolist(), "") for i, v in enumerate(values)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    asked = vectors.where("vec_id % 50 = 0")
+    monkeypatch.setattr("kerbside.llm.nearest.BLOCK", 16)
+    monkeypatch.setattr("kerbside.llm.nearest.QUERIES", 5)
+    found = nearest(vectors, asked, neighbours=5, probed=1.0).collect()
+    got = sorted((row.query_id, row["rank"], row.vec_id) for row in found)
+    assert got == [(q, k, i) for q in range(0, 600, 50) for k, (_, i) in enumerate(plain(rows, rows[q], 5), 1)]
+
+
+def test_small_lists_share_blocks_and_large_ones_have_their_own():
+    held = np.array([0, BLOCK // 2, BLOCK // 2, 1, 3 * BLOCK + 1, 5])
+    first, blocks = _cells(held)
+    assert blocks.tolist() == [1, 1, 1, 1, 4, 1]
+    assert first[1] == first[2] != first[3] and first[5] == first[4] + 4
