@@ -48,3 +48,13 @@ def test_a_rare_unwanted_word_blocks_among_many_words(spark):
 
 def test_empty_table(spark):
     assert judged(spark, []) == {}
+
+
+def test_words_learned_from_unwanted_urls_block_others(spark):
+    """Made-up hosts: jackpot stands beside unwanted words often and beside others never."""
+    known = [f"http://{bad}.jackpot{k}.org/jackpot/win" for k in range(20) for bad in ("casino", "poker")]
+    known += [f"http://garden.flowers{k}.org/roses/tips" for k in range(60)]
+    asked = ["http://jackpotwin.org/jackpot", "http://gardenroses.org/tips"]
+    pages = spark.createDataFrame(list(enumerate(asked + known)) + [(0, asked[0])], "page_id long, url string")
+    found = {(row.page_id, row.host_words, row.rule, row.verdict) for row in urls.judge_urls(pages).where("page_id < 2").collect()}
+    assert found == {(0, "jackpot win org", None, "block"), (1, "garden roses org", None, "allow")}
