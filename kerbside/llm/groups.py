@@ -15,10 +15,23 @@ from pyspark.sql import functions as F
 from kerbside.session import work_folder
 
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as Parquet in the shared checkpoint folder, read back."""
+    """``df`` as Parquet in the shared checkpoint folder, read back.
+
+    The write's shuffle files are removed at its end: nothing reads them again, and over
+    many steps they would fill the executors' disks. Queries that end meanwhile on the
+    same session lose theirs too, and make them anew if they are run again.
+    """
     spark, folder = df.sparkSession, work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
