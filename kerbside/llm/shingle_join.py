@@ -266,7 +266,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         pairs = written(pairs.join(sketched("a"), "a").join(sketched("b"), "b").where(near).select("a", "b"), "candidates")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         wanted = _id_filter(distinct.join(ids, "set_id", "left_semi").select("doc_id"))
-        sets = _sets(docs, wanted, width)
+        sets = _sets(docs, wanted, width).repartition("id")  # made and sent once for both sides
         left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         both = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - both
