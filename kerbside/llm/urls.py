@@ -115,8 +115,9 @@ def host_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("n")).first()[0] or 0
     hosts = urls.select("host").distinct()
     pieces = F.expr(
-        "flatten(transform(regexp_extract_all(host, '[a-z]+', 0), name -> flatten(transform(sequence(1, length(name)),"
-        f" at -> transform(sequence(1, least({LONGEST}, length(name) - at + 1)), size -> substring(name, at, size))))))"
+        "flatten(transform(regexp_extract_all(host, '[a-z]+', 0), name -> flatten(transform(transform("
+        f"sequence(1, length(name)), at -> substring(name, at, {LONGEST})), part -> transform("
+        "sequence(1, length(part)), size -> left(part, size))))))"
     )
     known = hosts.select("host", F.explode_outer(F.array_distinct(pieces)).alias("word")).join(counts, "word", "left")
     known = known.groupBy("host").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))

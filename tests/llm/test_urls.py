@@ -58,3 +58,11 @@ def test_words_learned_from_unwanted_urls_block_others(spark):
     pages = spark.createDataFrame(list(enumerate(asked + known)) + [(0, asked[0])], "page_id long, url string")
     found = {(row.page_id, row.host_words, row.rule, row.verdict) for row in urls.judge_urls(pages).where("page_id < 2").collect()}
     assert found == {(0, "jackpot win org", None, "block"), (1, "garden roses org", None, "allow")}
+
+
+def test_very_long_hosts_and_repeated_rows(spark):
+    long = "https://" + "gardennews" * 2000 + ".org/"
+    pages = spark.createDataFrame([(1, long), (1, long), (2, "https://garden.news/")], "page_id long, url string")
+    found = sorted(urls.judge_urls(pages).collect(), key=lambda row: row.page_id)
+    assert [row.page_id for row in found] == [1, 1, 2] and {row.verdict for row in found} == {"allow"}
+    assert found[0].host_words == "garden news " * 2000 + "org"
