@@ -15,7 +15,7 @@ from fixtures import typed_star
 from kerbside.operators.prepare import clean_transactions, star_join, to_lake_rows
 from kerbside.plans.maintenance import repair_duplicates
 from kerbside.schema import JOINED, LAKE, SOURCE_SALES
-from kerbside.sources.csv import read_staging_csv, staging_run_folder, write_staging_csv
+from kerbside.sources.csv import ROWS_PER_FILE, read_staging_csv, staging_run_folder, write_staging_csv
 from kerbside.sources.jdbc import read_jdbc_ranges
 from kerbside.sources.lake import (
     append_to_lake,
@@ -175,3 +175,13 @@ def test_file_counts_from_a_real_listing(spark, lake):
     newest = dt.datetime(2024, 2, 1, 17)
     assert partition_watermark(listing).first().watermark == newest
     assert stored_watermark(spark, lake) == newest
+
+
+def test_staging_files_are_bounded(spark, scratch):
+    """One task's rows go to several files, so that as many tasks can read them."""
+    path = os.path.join(scratch, "bounded")
+    rows = spark.range(2 * ROWS_PER_FILE + 1, numPartitions=1)
+    assert write_staging_csv(rows, path) == 2 * ROWS_PER_FILE + 1
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+    back = read_staging_csv(spark, path, rows.schema)
+    assert back.distinct().count() == 2 * ROWS_PER_FILE + 1
