@@ -59,6 +59,13 @@ def test_each_pair_is_found_once(spark):
     assert sorted((row.word, row.near) for row in found) == sorted((a, b) for a in words for b in words if one_apart(a, b))
 
 
+def test_words_are_not_sent_to_the_driver_to_be_broadcast(spark, scratch, capsys):
+    """A small file of words has many pairs of nodes, so its size says little."""
+    spark.createDataFrame([("market", 5)], "word string, n long").write.parquet(f"{scratch}/words")
+    near_words(spark.read.parquet(f"{scratch}/words")).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_long_chains_reach_their_end(spark):
     """Each word is more than twice as frequent as the next, which differs in one letter."""
     words = ["aaaaaaa"[: 7 - i] + "b" * i for i in range(8)]
