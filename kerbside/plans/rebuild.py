@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.calendar import partition_key, partition_key_of
 from kerbside.operators.dedupe import drop_stored_keys
 from kerbside.operators.prepare import ntz_literal, to_lake_rows
+from kerbside.operators.shared_texts import shared_texts
 from kerbside.plans.cutover import loadable_once
 from kerbside.plans.ingest import cleaned_sales
 from kerbside.schema import LAKE_COLUMNS, PARTS
@@ -38,5 +39,6 @@ def rebuild_period(
     sales = star.sales.where((F.col("at") >= ntz_literal(start)) & (F.col("at") < ntz_literal(end)))
     chosen = loadable_once(SalesStar(sales, star.trucks, star.methods)).checkpoint(eager=True)
     missing = drop_stored_keys(chosen, outside)
-    write_partitioned(to_lake_rows(cleaned_sales(SalesStar(missing, star.trucks, star.methods))), rebuilt_root, "errorifexists")
+    rows = to_lake_rows(cleaned_sales(SalesStar(missing, star.trucks, star.methods)))
+    write_partitioned(rows, rebuilt_root, "errorifexists", shared_texts(star.trucks))
     return outside.unionByName(read_lake_or_empty(spark, rebuilt_root))
