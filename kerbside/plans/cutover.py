@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.dedupe import keep_one_per_key, sale_preference
 from kerbside.operators.prepare import to_lake_rows
+from kerbside.operators.shared_texts import put_aside, shared_texts
 from kerbside.operators.unmatched import unloadable_sales, with_matches
 from kerbside.plans.ingest import cleaned_sales
 from kerbside.plans.maintenance import each_id_once
@@ -57,7 +58,9 @@ def complete_migration(spark: SparkSession, star: SalesStar, lake: DataFrame, co
     """
     unloadable_sales(star.sales, star.trucks, star.methods).write.parquet(quarantine_root)
     stored = lake.select(*LAKE_COLUMNS, *PARTS)
-    write_partitioned(each_id_once(stored).unionByName(missing_sales(star, lake)), completed_root, "errorifexists")
+    texts = shared_texts(stored, star.trucks)
+    rows = each_id_once(put_aside(stored, texts)).unionByName(put_aside(missing_sales(star, lake), texts))
+    write_partitioned(rows, completed_root, "errorifexists", texts)
     completed = read_lake_or_empty(spark, completed_root)
     check_complete(star, stored, completed)
     return completed
