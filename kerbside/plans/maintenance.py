@@ -17,6 +17,7 @@ from kerbside.operators.dedupe import (
     sale_preference,
 )
 from kerbside.operators.prepare import lake_watermark, ntz_literal
+from kerbside.operators.shared_texts import put_aside, shared_texts
 from kerbside.schema import LAKE_COLUMNS, PARTS
 from kerbside.sources.lake import read_lake, write_partitioned
 
@@ -56,8 +57,9 @@ def repair_duplicates(spark: SparkSession, lake: DataFrame, repaired_root: str)
     goes to a new root, so readers of the live lake never see a partition
     half-repaired; switch readers to ``repaired_root`` once it is written.
     """
-    repaired = each_id_once(lake.select(*LAKE_COLUMNS, *PARTS))
-    write_partitioned(repaired, repaired_root, "errorifexists")
+    texts = shared_texts(lake)
+    repaired = each_id_once(put_aside(lake.select(*LAKE_COLUMNS, *PARTS), texts))
+    write_partitioned(repaired, repaired_root, "errorifexists", texts)
     return read_lake(spark, repaired_root)
 
 
