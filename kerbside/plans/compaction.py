@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.reports import revenue
+from kerbside.operators.shared_texts import TEXT_ID, put_aside, put_back, shared_texts
 from kerbside.schema import LAKE_COLUMNS, PARTS
 from kerbside.sources.lake import partition_files, read_lake
 
@@ -43,13 +44,13 @@ def compact_lake(spark: SparkSession, root: str, compacted_root: str, file_bytes
     lake, files = read_lake(spark, root), partition_files(spark, root)
     sizes = files.select(*PARTS, F.ceil(F.col("bytes") / file_bytes).alias("parts"))
     part = F.pmod(F.xxhash64("transaction_id", "at", "total", "truck_id"), F.greatest("parts", F.lit(1)))
-    split = lake.join(F.broadcast(sizes), PARTS).withColumn("part", part)  # a row per hour: bounded by time
+    texts = shared_texts(lake)
+    split = put_aside(lake, texts).join(F.broadcast(sizes), PARTS).withColumn("part", part)  # a row per hour: bounded by time
     # A fixed number of writers: adaptive execution would merge few bytes in many hours into one task.
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = split.repartition(writers, *PARTS, "part").select(*LAKE_COLUMNS, *PARTS, TEXT_ID)
     (
-        split.repartition(writers, *PARTS, "part")
-        .select(*LAKE_COLUMNS, *PARTS)
-        .sortWithinPartitions(*PARTS, "transaction_id")
+        put_back(dealt.sortWithinPartitions(*PARTS, "transaction_id"), texts)
         .write.mode("errorifexists")
         .partitionBy(*PARTS)
         .parquet(compacted_root)
