@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from fixtures import SALES_SCHEMA, typed_star
+from kerbside.operators import reports
 from kerbside.operators.reports import conflicting_sale_versions
 from kerbside.operators.unmatched import unmatched_sales_report
 from kerbside.plans import jobs
@@ -82,3 +83,12 @@ def test_conflicting_versions_compare_nulls_as_values(spark):
     ]
     found = conflicting_sale_versions(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
     assert {tuple(row) for row in found} == {(3, 3, 2, 700, 700), (4, 2, 2, None, None)}
+
+
+def test_sale_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(reports, "COMPARED_ROWS", 100)
+    rows = [(id, 1, 1, Decimal(id % 7), None) for id in range(2_000)] + [(5, 1, 1, Decimal(9), None)] * 300
+    schema = "transaction_id long, truck_id long, payment_method_id long, total decimal(18,2), at timestamp_ntz"
+    found = conflicting_sale_versions(spark.createDataFrame(rows, schema))
+    assert found.rdd.getNumPartitions() == 23
+    assert [tuple(r) for r in found.collect()] == [(5, 301, 2, Decimal(5), Decimal(9))]
