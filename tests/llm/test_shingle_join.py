@@ -4,7 +4,9 @@ import random
 import re
 import string
 
-from kerbside.llm.shingle_join import near_duplicate_groups, without_near_duplicates
+import pyarrow as pa
+
+from kerbside.llm.shingle_join import _small, near_duplicate_groups, without_near_duplicates
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -59,3 +61,10 @@ def test_one_document_of_each_group_stays_whole(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_few_texts_are_held_at_once():
+    texts = pa.RecordBatch.from_arrays([pa.array(range(1200))], ["doc_id"])
+    parts = list(_small([texts]))
+    assert [part.num_rows for part in parts] == [500, 500, 200]
+    assert pa.Table.from_batches(parts).column(0).to_pylist() == list(range(1200))
